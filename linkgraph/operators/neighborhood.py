@@ -66,8 +66,8 @@ def neighbor_offers(nodes: DataFrame) -> DataFrame:
 def top_neighbor_step(nodes: DataFrame) -> DataFrame:
     """One hop over node records: each node keeps the best offer sent to it.
 
-    Takes and returns ``id, rank, top, adj`` (ids unique); ``id``, ``rank``
-    and ``adj`` are unchanged, offers to ids without a node are dropped, and
+    Takes and returns ``id, rank, top, adj`` (ids unique); every column
+    but ``top`` is unchanged, offers to ids without a node are dropped, and
     ``top`` is null when no offer arrived.
     """
     best = (
@@ -75,7 +75,20 @@ def top_neighbor_step(nodes: DataFrame) -> DataFrame:
         .groupBy(F.col("target").alias("id"))
         .agg(_best(F.struct(F.col("offer_id").alias("key"), F.col("offer_rank").alias("value"))).alias("best"))
     )
-    return nodes.drop("top").join(best, "id", "left").select("id", "rank", _as_top(F.col("best")).alias("top"), "adj")
+    cols = [_as_top(F.col("best")).alias("top") if c == "top" else c for c in nodes.columns]
+    return nodes.drop("top").join(best, "id", "left").select(*cols)
+
+
+def attach_ranks(nodes: DataFrame, ranks: DataFrame, default: float = 0.0) -> DataFrame:
+    """Overwrites each node's rank with its rank from ``ranks``.
+
+    ``ranks`` are ``id, rank`` rows, possibly several per id: the largest
+    wins, so node rows never multiply. Nodes without a rank get ``default``;
+    ranks of ids without a node are dropped. Other node columns are kept.
+    """
+    best = ranks.groupBy("id").agg(F.max("rank").alias("_attached"))
+    cols = [F.coalesce(F.col("_attached"), F.lit(float(default))).alias("rank") if c == "rank" else c for c in nodes.columns]
+    return nodes.join(best, "id", "left").select(*cols)
 
 
 def top_neighbors(

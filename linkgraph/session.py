@@ -1,13 +1,14 @@
 """Session settings the iterative jobs depend on.
 
-Iterative jobs cut their lineage every round with reliable checkpoints, so the
-session must name a shared checkpoint folder (``spark.checkpoint.dir`` or
-``SparkContext.setCheckpointDir``). Jobs never pick a machine-local folder on
-their own.
+Iterative jobs cut their lineage every round with reliable checkpoints, so a
+cluster session must name a shared checkpoint folder (``spark.checkpoint.dir``
+or ``SparkContext.setCheckpointDir``). Only a local-mode session without one
+gets a fresh local folder; on a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if conf_path:
             sc.setCheckpointDir(conf_path)
             path = sc.getCheckpointDir()
+    if not path and sc.master.startswith("local"):
+        # A local session has no cluster to share the folder with, so a
+        # fresh local folder is as safe as any.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="linkgraph-checkpoints-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "linkgraph needs a shared checkpoint folder: set spark.checkpoint.dir "
