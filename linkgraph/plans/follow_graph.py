@@ -143,3 +143,118 @@ def late_follow_days(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.count(F.when(F.col("untimed"), 1)).alias("untimed_rows"),
         )
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names), one statement per
+# report above, used by the tests to check the Spark plans row by row.
+FOLLOW_EDGES_SQL = "SELECT DISTINCT src, dst FROM follows WHERE src IS NOT NULL AND dst IS NOT NULL"
+FOLLOW_ROWS_SQL = "SELECT src, dst FROM follows WHERE src IS NOT NULL AND dst IS NOT NULL"
+
+DISTINCT_EDGES_SQL = FOLLOW_EDGES_SQL
+
+VERTICES_SQL = f"SELECT src AS id FROM ({FOLLOW_EDGES_SQL}) UNION SELECT dst FROM ({FOLLOW_EDGES_SQL})"
+
+SOURCE_VERTICES_SQL = f"SELECT DISTINCT src AS id FROM ({FOLLOW_ROWS_SQL})"
+
+TARGET_VERTICES_SQL = f"SELECT DISTINCT dst AS id FROM ({FOLLOW_ROWS_SQL})"
+
+REVERSE_EDGES_SQL = f"SELECT dst AS src, src AS dst FROM ({FOLLOW_ROWS_SQL})"
+
+OUT_DEGREES_SQL = f"SELECT src AS id, count(*) AS out_degree FROM ({FOLLOW_EDGES_SQL}) GROUP BY src"
+
+IN_DEGREES_SQL = f"SELECT dst AS id, count(*) AS in_degree FROM ({FOLLOW_EDGES_SQL}) GROUP BY dst"
+
+OUT_ADJACENCY_SQL = f"SELECT src AS id, list_sort(list(dst)) AS adj FROM ({FOLLOW_EDGES_SQL}) GROUP BY src"
+
+IN_ADJACENCY_SQL = f"""
+WITH r AS ({FOLLOW_ROWS_SQL}),
+v AS (SELECT src AS id FROM r UNION SELECT dst FROM r)
+SELECT v.id, 0.0::DOUBLE AS rank, NULL::BIGINT AS top_id, NULL::DOUBLE AS top_rank,
+       coalesce(list_sort(list(r.src) FILTER (WHERE r.src IS NOT NULL)), []::BIGINT[]) AS adj
+FROM v LEFT JOIN r ON r.dst = v.id
+GROUP BY v.id
+"""
+
+DANGLING_VERTICES_SQL = f"""
+SELECT DISTINCT dst AS id FROM ({FOLLOW_EDGES_SQL})
+EXCEPT SELECT DISTINCT src FROM ({FOLLOW_EDGES_SQL})
+"""
+
+NO_INLINK_VERTICES_SQL = f"""
+SELECT DISTINCT src AS id FROM ({FOLLOW_EDGES_SQL})
+EXCEPT SELECT DISTINCT dst FROM ({FOLLOW_EDGES_SQL})
+"""
+
+SELF_LOOPS_SQL = f"SELECT src AS id, count(*) AS rows FROM ({FOLLOW_ROWS_SQL}) WHERE src = dst GROUP BY src"
+
+MUTUAL_FOLLOWS_SQL = f"""
+WITH e AS ({FOLLOW_EDGES_SQL})
+SELECT a.src AS a, a.dst AS b FROM e a JOIN e b ON a.src = b.dst AND a.dst = b.src WHERE a.src < a.dst
+"""
+
+SINK_EDGES_SQL = f"""
+SELECT src, dst FROM ({FOLLOW_EDGES_SQL})
+UNION ALL
+SELECT id AS src, -1::BIGINT AS dst FROM ({DANGLING_VERTICES_SQL})
+"""
+
+VERTEX_COUNT_SQL = f"SELECT count(*) AS n FROM ({VERTICES_SQL})"
+
+VERTEX_SUMMARY_SQL = f"""
+WITH e AS ({FOLLOW_EDGES_SQL}),
+v AS (SELECT src AS id FROM e UNION SELECT dst FROM e)
+SELECT v.id,
+       (SELECT count(*) FROM e WHERE e.dst = v.id) AS in_degree,
+       (SELECT count(*) FROM e WHERE e.src = v.id) AS out_degree,
+       (SELECT count(*) FROM e WHERE e.src = v.id) = 0 AS dangling,
+       (SELECT count(*) FROM e WHERE e.dst = v.id) = 0 AS no_inlinks,
+       EXISTS (SELECT 1 FROM e WHERE e.src = v.id AND e.dst = v.id) AS self_follow
+FROM v
+"""
+
+DEGREE_HISTOGRAM_SQL = f"""
+WITH s AS ({VERTEX_SUMMARY_SQL})
+SELECT 'in' AS direction, in_degree AS degree, count(*) AS vertices FROM s GROUP BY in_degree
+UNION ALL
+SELECT 'out', out_degree, count(*) FROM s GROUP BY out_degree
+"""
+
+GRAPH_PROFILE_SQL = f"""
+WITH s AS ({VERTEX_SUMMARY_SQL})
+SELECT (SELECT count(*) FROM ({FOLLOW_ROWS_SQL})) AS edge_rows,
+       (SELECT count(*) FROM ({FOLLOW_EDGES_SQL})) AS distinct_edges,
+       (SELECT count(*) FROM s) AS vertices,
+       (SELECT count(*) FROM s WHERE dangling) AS dangling,
+       (SELECT count(*) FROM s WHERE no_inlinks) AS no_inlinks,
+       (SELECT count(*) FROM s WHERE self_follow) AS self_loops,
+       (SELECT count(*) FROM ({MUTUAL_FOLLOWS_SQL})) AS mutual_pairs,
+       (SELECT coalesce(max(in_degree), 0) FROM s) AS max_in_degree,
+       (SELECT coalesce(max(out_degree), 0) FROM s) AS max_out_degree
+"""
+
+TOP_FOLLOWED_SQL = f"""
+WITH d AS ({IN_DEGREES_SQL}),
+t AS (SELECT count(*)::DOUBLE AS n FROM ({FOLLOW_EDGES_SQL}))
+SELECT CAST(row_number() OVER (ORDER BY in_degree DESC, id) AS INTEGER) AS position,
+       id, in_degree, in_degree / t.n AS share
+FROM d, t
+ORDER BY in_degree DESC, id
+LIMIT 20
+"""
+
+DUPLICATE_EDGE_REPORT_SQL = """
+WITH g AS (
+  SELECT src, dst, count(*) AS rows, count(DISTINCT (followed_at, logged_at)) AS distinct_rows
+  FROM follows WHERE src IS NOT NULL AND dst IS NOT NULL GROUP BY src, dst
+)
+SELECT src, dst, rows, rows - distinct_rows AS exact_repeats FROM g WHERE rows >= 2
+"""
+
+LATE_FOLLOWS_REPORT_SQL = """
+SELECT CAST(timezone('UTC', logged_at) AS DATE) AS day,
+       count(*) AS rows,
+       count(*) FILTER (WHERE epoch_us(logged_at) - epoch_us(followed_at) > 3600000000) AS late_rows,
+       count(*) FILTER (WHERE followed_at < TIMESTAMPTZ '2026-03-01 00:00:00+00') AS backfilled_rows,
+       count(*) FILTER (WHERE followed_at IS NULL) AS untimed_rows
+FROM follows GROUP BY 1
+"""

@@ -171,3 +171,150 @@ def influence_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         "top_id",
         "top_rank",
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names). Rounds and hops
+# are unrolled as CTEs, following the recurrence round by round; used by the
+# tests to check the Spark plans.
+def _rank_rounds_sql(edges_sql: str, rounds: int, start_sql: str | None = None, missing: str = "1.0") -> str:
+    """CTEs ``e, deg, n, r0 .. r<rounds>`` ranking the edges of ``edges_sql``."""
+    start = (
+        "SELECT id, 1.0::DOUBLE AS rank FROM deg"
+        if start_sql is None
+        else f"SELECT deg.id, coalesce(s.rank, {missing}::DOUBLE) AS rank FROM deg LEFT JOIN ({start_sql}) s ON s.id = deg.id"
+    )
+    parts = [
+        f"e AS ({edges_sql})",
+        "v AS (SELECT src AS id FROM e UNION SELECT dst FROM e)",
+        "deg AS (SELECT v.id, coalesce(o.d, 0) AS outdeg, i.id IS NOT NULL AS has_in FROM v"
+        " LEFT JOIN (SELECT src, count(*) AS d FROM e GROUP BY src) o ON o.src = v.id"
+        " LEFT JOIN (SELECT DISTINCT dst AS id FROM e) i ON i.id = v.id)",
+        "n AS (SELECT count(*)::DOUBLE AS n, count(*) FILTER (WHERE outdeg = 0) AS dead FROM deg)",
+        f"r0 AS MATERIALIZED ({start})",
+    ]
+    for k in range(1, rounds + 1):
+        prev = f"r{k - 1}"
+        parts.append(
+            f"p{k} AS (SELECT CASE WHEN (SELECT dead FROM n) > 0 THEN 0.15::DOUBLE + 0.85::DOUBLE * coalesce(sum(r.rank), 0)"
+            f" ELSE 0.0::DOUBLE END AS delta FROM {prev} r JOIN deg d ON d.id = r.id WHERE d.outdeg = 0)"
+        )
+        parts.append(
+            f"c{k} AS (SELECT e.dst AS id, sum(r.rank / d.outdeg) AS s FROM e JOIN {prev} r ON r.id = e.src"
+            f" JOIN deg d ON d.id = e.src GROUP BY e.dst)"
+        )
+        parts.append(
+            f"r{k} AS MATERIALIZED (SELECT d.id, (CASE WHEN d.has_in THEN 0.15::DOUBLE + 0.85::DOUBLE * coalesce(c.s, 0)"
+            f" ELSE 0.0::DOUBLE END) + p.delta / n.n AS rank FROM deg d LEFT JOIN c{k} c ON c.id = d.id, p{k} p, n)"
+        )
+    return ",\n".join(parts)
+
+
+def _search_hops_sql(hops: int) -> str:
+    """CTEs ``t0 .. t<hops>`` over ``e`` and ranks ``rr`` (id, rank)."""
+    parts = [
+        "t0 AS MATERIALIZED (SELECT v.id, coalesce(rr.rank, 0.0::DOUBLE) AS rank, NULL::BIGINT AS top_id,"
+        " NULL::DOUBLE AS top_rank FROM (SELECT src AS id FROM e UNION SELECT dst FROM e) v LEFT JOIN rr ON rr.id = v.id)"
+    ]
+    for k in range(1, hops + 1):
+        prev = f"t{k - 1}"
+        parts.append(
+            f"o{k} AS (SELECT id, CASE WHEN top_id IS NULL OR top_rank < rank THEN id ELSE top_id END AS oid,"
+            f" CASE WHEN top_id IS NULL OR top_rank < rank THEN rank ELSE top_rank END AS orank FROM {prev})"
+        )
+        parts.append(
+            f"b{k} AS (SELECT id, oid, orank FROM (SELECT e.src AS id, o.oid, o.orank, row_number() OVER"
+            f" (PARTITION BY e.src ORDER BY o.orank DESC, o.oid) AS pos FROM (SELECT DISTINCT src, dst FROM e) e"
+            f" JOIN o{k} o ON o.id = e.dst) WHERE pos = 1)"
+        )
+        parts.append(
+            f"t{k} AS MATERIALIZED (SELECT t.id, t.rank, b.oid AS top_id, b.orank AS top_rank FROM {prev} t"
+            f" LEFT JOIN b{k} b ON b.id = t.id)"
+        )
+    return ",\n".join(parts)
+
+
+FOLLOW_EDGES_SQL = "SELECT DISTINCT src, dst FROM follows WHERE src IS NOT NULL AND dst IS NOT NULL"
+ORDER_EDGES_SQL = (
+    "SELECT DISTINCT o.o_custkey AS src, l.l_partkey AS dst FROM lineitem l JOIN orders o ON o.o_orderkey = l.l_orderkey"
+    " WHERE l.l_linenumber = 1 AND o.o_custkey IS NOT NULL AND l.l_partkey IS NOT NULL"
+)
+PART_SUPPLIER_EDGES_SQL = (
+    "SELECT DISTINCT l_partkey AS src, l_suppkey AS dst FROM lineitem WHERE l_partkey IS NOT NULL AND l_suppkey IS NOT NULL"
+)
+SAVED_RANKS_SQL = (
+    f"SELECT id, max(rank) AS rank FROM rank_checkpoints WHERE run_id = '{SAVED_RUN}' AND round = {ROUNDS} GROUP BY id"
+)
+
+INITIAL_RANKS_SQL = f"WITH {_rank_rounds_sql(FOLLOW_EDGES_SQL, 0)} SELECT id, rank FROM r0"
+
+PAGE_RANK_SQL = f"WITH {_rank_rounds_sql(FOLLOW_EDGES_SQL, ROUNDS)} SELECT id, rank FROM r{ROUNDS}"
+
+PART_SUPPLIER_PAGE_RANK_SQL = f"WITH {_rank_rounds_sql(PART_SUPPLIER_EDGES_SQL, ROUNDS)} SELECT id, rank FROM r{ROUNDS}"
+
+PAGE_RANK_STEP_SQL = (
+    f"WITH {_rank_rounds_sql(FOLLOW_EDGES_SQL, 1, start_sql=SAVED_RANKS_SQL, missing='0.0')} SELECT id, rank FROM r1"
+)
+
+RANK_MASS_BY_ROUND_SQL = f"WITH {_rank_rounds_sql(FOLLOW_EDGES_SQL, ROUNDS)} " + " UNION ALL ".join(
+    f"SELECT {k}::INTEGER AS round, (SELECT delta FROM p{k}) AS delta, (SELECT sum(rank) FROM r{k}) AS total"
+    for k in range(1, ROUNDS + 1)
+)
+
+RANK_CONTRIBUTIONS_SQL = f"""
+WITH e AS ({FOLLOW_EDGES_SQL}), r AS ({SAVED_RANKS_SQL}),
+d AS (SELECT src, count(*) AS outdeg FROM e GROUP BY src)
+SELECT e.src, e.dst, r.rank / d.outdeg AS contribution FROM e JOIN r ON r.id = e.src JOIN d ON d.src = e.src
+"""
+
+DAMPED_SCORES_SQL = f"""
+SELECT dst AS id, 0.15::DOUBLE + 0.85::DOUBLE * sum(contribution) AS score FROM ({RANK_CONTRIBUTIONS_SQL}) GROUP BY dst
+"""
+
+DANGLING_MASS_SQL = f"""
+WITH e AS ({FOLLOW_EDGES_SQL}), r AS ({SAVED_RANKS_SQL}),
+dead AS (SELECT DISTINCT dst AS id FROM e EXCEPT SELECT src FROM e)
+SELECT CASE WHEN count(*) > 0 THEN 0.15::DOUBLE + 0.85::DOUBLE * coalesce(sum(r.rank), 0) ELSE 0.0::DOUBLE END AS delta
+FROM dead LEFT JOIN r ON r.id = dead.id
+"""
+
+TOP_RANKED_ACCOUNTS_SQL = f"""
+WITH {_rank_rounds_sql(FOLLOW_EDGES_SQL, ROUNDS)}
+SELECT CAST(row_number() OVER (ORDER BY round(rank, 6) DESC, id) AS INTEGER) AS position, id, round(rank, 6) AS rank
+FROM r{ROUNDS} ORDER BY position LIMIT 100
+"""
+
+
+def _best_within_sql(edges_sql: str, hops: int, select: str) -> str:
+    return (
+        f"WITH {_rank_rounds_sql(edges_sql, ROUNDS)},\n"
+        f"rr AS (SELECT id, round(rank, 6) AS rank FROM r{ROUNDS}),\n"
+        f"{_search_hops_sql(hops)}\n{select}"
+    )
+
+
+TOP_NEIGHBOR_2HOP_SQL = _best_within_sql(FOLLOW_EDGES_SQL, 2, "SELECT id, rank, top_id, top_rank FROM t2")
+
+TOP_NEIGHBOR_3HOP_SQL = _best_within_sql(FOLLOW_EDGES_SQL, 3, "SELECT id, rank, top_id, top_rank FROM t3")
+
+ORDER_GRAPH_INFLUENCE_SQL = _best_within_sql(ORDER_EDGES_SQL, 2, "SELECT id, rank, top_id, top_rank FROM t2")
+
+INFLUENCE_BY_HOP_SQL = _best_within_sql(
+    FOLLOW_EDGES_SQL,
+    2,
+    "SELECT t2.id, t2.rank, t1.top_id AS hop1_id, t1.top_rank AS hop1_rank, t2.top_id AS hop2_id,"
+    " t2.top_rank AS hop2_rank, t1.top_id IS DISTINCT FROM t2.top_id AS changed FROM t2 JOIN t1 ON t1.id = t2.id",
+)
+
+INFLUENCER_AUDIENCE_SQL = _best_within_sql(
+    FOLLOW_EDGES_SQL,
+    2,
+    "SELECT top_id AS id, max(top_rank) AS top_rank, count(*) AS audience FROM t2 WHERE top_id IS NOT NULL GROUP BY top_id",
+)
+
+INFLUENCE_REPORT_SQL = _best_within_sql(
+    FOLLOW_EDGES_SQL,
+    2,
+    "SELECT t2.id, t2.rank, (SELECT count(*) FROM t2 x WHERE x.rank < t2.rank)::DOUBLE / (SELECT count(*) FROM t2)"
+    " AS percentile, (SELECT count(*) FROM e WHERE e.dst = t2.id) AS in_degree,"
+    " (SELECT count(*) FROM e WHERE e.src = t2.id) AS out_degree, t2.top_id, t2.top_rank FROM t2",
+)

@@ -41,14 +41,36 @@ class StageFolders:
 
     def write_text(self, stage: str, lines: DataFrame) -> str:
         """Writes ``value`` lines as a new attempt and marks it complete."""
+        return self._write(stage, lambda attempt: lines.write.text(attempt))
+
+    def write_parquet(self, stage: str, rows: DataFrame) -> str:
+        """Writes rows as Parquet in a new attempt and marks it complete."""
+        return self._write(stage, lambda attempt: rows.write.parquet(attempt))
+
+    def _write(self, stage: str, writer) -> str:
         attempt = f"{self.stage_path(stage)}/attempt-{uuid.uuid4().hex[:12]}"
-        lines.write.text(attempt)
+        writer(attempt)
         self._fs.create(self._path(attempt, MARKER), False).close()
         return attempt
 
-    def run(self, stage: str, build) -> str:
-        """Reuses a completed ``stage`` or writes the lines ``build()`` returns."""
+    def run(self, stage: str, build, fmt: str = "text") -> str:
+        """Reuses a completed ``stage`` or writes what ``build()`` returns."""
         done = self.completed(stage)
         if done is not None:
             return done
-        return self.write_text(stage, build())
+        rows = build()
+        return self.write_text(stage, rows) if fmt == "text" else self.write_parquet(stage, rows)
+
+    def completed_stages(self, prefix: str = "") -> dict[str, str]:
+        """Every completed stage whose name starts with ``prefix``: name -> attempt folder."""
+        root = self._path(self.root)
+        if not self._fs.exists(root):
+            return {}
+        found = {}
+        for status in self._fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(prefix):
+                done = self.completed(name)
+                if done is not None:
+                    found[name] = done
+        return found
