@@ -233,3 +233,163 @@ def influence_job_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both programs chained over the edge files; the final stage read back."""
     path = batch_jobs.influence_job(spark, lines(spark, tables_dir, "edge_lines"), work_path(spark, "influence-job"))
     return batch_jobs.read_stage(spark, path).select("id", "rank", "top_id", "top_rank")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the line
+# readers and reports above, used by the tests to check the Spark plans.
+def _tokens(value: str = "value") -> str:
+    """DuckDB tokens of a line: trailing blanks dropped, split on space/tab runs."""
+    return f"string_split_regex(rtrim({value}, ' \t'), '[ \t]+')"
+
+
+def _integer(token: str) -> str:
+    return f"CASE WHEN regexp_full_match({token}, '-?[0-9]+') THEN TRY_CAST({token} AS BIGINT) END"
+
+
+READ_EDGES_STRING_SQL = f"SELECT t[1] AS src, t[2] AS dst FROM (SELECT {_tokens()} AS t FROM edge_lines)"
+
+READ_EDGES_LONG_SQL = (
+    f"SELECT {_integer('t[1]')} AS src, {_integer('t[2]')} AS dst"
+    f" FROM (SELECT {_tokens()} AS t FROM edge_lines) WHERE len(t) = 2"
+)
+
+_RANK_FIELDS = (
+    "SELECT regexp_extract(value, '^\\(([^,()]*),([^,()]*)\\)$', 1) AS a,"
+    " regexp_replace(regexp_extract(value, '^\\(([^,()]*),([^,()]*)\\)$', 2), '^ ', '') AS b FROM rank_lines"
+)
+
+READ_RANKS_SQL = (
+    f"SELECT {_integer('a')} AS id, CAST(b AS DOUBLE) AS rank FROM ({_RANK_FIELDS}) WHERE a <> 'dummy' AND b <> 'dummy'"
+)
+
+_NODE_FIELDS = (
+    "SELECT CAST(split_part(value, ',', 1) AS BIGINT) AS id,"
+    " value[strlen(split_part(value, ',', 1)) + 2:] AS body FROM node_lines"
+)
+
+READ_NODES_SQL = (
+    "SELECT id, CAST(json_extract(body, '$.nid') AS BIGINT) AS nid, CAST(json_extract(body, '$.pr') AS DOUBLE) AS rank,"
+    " CAST(json_extract(body, '$.top.key') AS BIGINT) AS top_id, CAST(json_extract(body, '$.top.value') AS DOUBLE) AS top_rank,"
+    " coalesce(CAST(json_extract(body, '$.adj') AS BIGINT[]), []::BIGINT[]) AS adj"
+    f" FROM ({_NODE_FIELDS})"
+)
+
+READ_MIXED_RECORDS_SQL = (
+    f"SELECT 'rank' AS kind, id, rank FROM ({READ_RANKS_SQL}) UNION ALL"
+    f" SELECT 'node' AS kind, id, rank FROM ({READ_NODES_SQL})"
+)
+
+VALIDATE_EDGE_LINES_SQL = f"""
+SELECT path, line_no, uploaded_at,
+       CASE WHEN len(t) >= 2 THEN 'edge' ELSE 'error' END AS string_reader,
+       CASE WHEN len(t) <> 2 THEN 'skip'
+            WHEN {_integer('t[1]')} IS NOT NULL AND {_integer('t[2]')} IS NOT NULL THEN 'edge'
+            ELSE 'error' END AS integer_reader
+FROM (SELECT *, {_tokens()} AS t FROM upload_lines)
+"""
+
+RANK_FILE_AUDIT_SQL = f"""
+WITH f AS ({_RANK_FIELDS}),
+k AS (SELECT {_integer('a')} AS id, a FROM f WHERE a <> 'dummy' AND b <> 'dummy')
+SELECT (SELECT count(*) FROM f) AS lines,
+       (SELECT count(*) FROM f WHERE a = 'dummy') AS pool_lines,
+       (SELECT count(*) FROM f WHERE a <> 'dummy' AND b = 'dummy') AS skipped_lines,
+       (SELECT count(*) FROM k) AS kept_lines,
+       (SELECT count(DISTINCT id) FROM k) AS distinct_ids,
+       (SELECT count(*) FROM (SELECT id FROM k GROUP BY id HAVING count(*) >= 2)) AS repeated_ids,
+       (SELECT count(*) FROM k WHERE regexp_matches(a, '^-?0[0-9]')) AS padded_ids
+"""
+
+NODE_FILE_AUDIT_SQL = f"""
+WITH n AS ({_NODE_FIELDS}),
+j AS (SELECT id, CAST(json_extract(body, '$.nid') AS BIGINT) AS nid,
+             json_extract(body, '$.adj') IS NULL AS missing_adj,
+             coalesce(CAST(json_extract(body, '$.adj') AS BIGINT[]), []::BIGINT[]) AS adj FROM n),
+u AS (SELECT j.id, count(*) AS unknown_refs FROM j, unnest(j.adj) AS r(ref)
+      WHERE ref NOT IN (SELECT id FROM n) GROUP BY j.id)
+SELECT j.id, nid IS DISTINCT FROM j.id AS nid_mismatch, missing_adj, coalesce(u.unknown_refs, 0) AS unknown_refs
+FROM j LEFT JOIN u ON u.id = j.id
+WHERE nid IS DISTINCT FROM j.id OR missing_adj OR coalesce(u.unknown_refs, 0) > 0
+"""
+
+ATTACH_RANKS_SQL = f"""
+WITH r AS (SELECT id, max(rank) AS rank FROM ({READ_RANKS_SQL}) GROUP BY id)
+SELECT s.id, coalesce(r.rank, 0.0::DOUBLE) AS rank, s.top.key AS top_id, s.top.value AS top_rank, s.adj
+FROM search_nodes s LEFT JOIN r ON r.id = s.id
+"""
+
+NEIGHBOR_OFFERS_SQL = """
+SELECT id AS sender, target,
+       CASE WHEN top IS NULL OR top.value < rank THEN id ELSE top.key END AS offer_id,
+       CASE WHEN top IS NULL OR top.value < rank THEN rank ELSE top.value END AS offer_rank
+FROM search_nodes, unnest(adj) AS a(target)
+"""
+
+TOP_NEIGHBOR_1HOP_SQL = f"""
+WITH o AS ({NEIGHBOR_OFFERS_SQL}),
+b AS (SELECT target, offer_id, offer_rank FROM (
+        SELECT *, row_number() OVER (PARTITION BY target ORDER BY offer_rank DESC, offer_id) AS pos FROM o) WHERE pos = 1)
+SELECT s.id, s.rank, b.offer_id AS top_id, b.offer_rank AS top_rank, s.adj
+FROM search_nodes s LEFT JOIN b ON b.target = s.id
+"""
+
+RANK_FILE_ROUNDTRIP_SQL = f"SELECT id, max(rank) AS rank FROM ({READ_RANKS_SQL}) GROUP BY id"
+
+NODE_FILE_ROUNDTRIP_SQL = (
+    "SELECT id, rank, top.key AS top_id, top.value AS top_rank, coalesce(adj, []::BIGINT[]) AS adj FROM search_nodes"
+)
+
+ADJACENCY_JOB_SQL = f"""
+WITH e AS ({READ_EDGES_LONG_SQL}),
+v AS (SELECT src AS id FROM e UNION SELECT dst FROM e)
+SELECT v.id, 0.0::DOUBLE AS rank, coalesce(list_sort(list(e.src) FILTER (WHERE e.src IS NOT NULL)), []::BIGINT[]) AS adj
+FROM v LEFT JOIN e ON e.dst = v.id GROUP BY v.id
+"""
+
+JOIN_JOB_SQL = f"""
+WITH r AS (SELECT id, max(rank) AS rank FROM ({READ_RANKS_SQL}) GROUP BY id),
+n AS ({READ_NODES_SQL})
+SELECT n.id, coalesce(r.rank, 0.0::DOUBLE) AS rank, n.top_id, n.top_rank, n.adj FROM n LEFT JOIN r ON r.id = n.id
+"""
+
+SEARCH_JOB_SQL = f"""
+WITH n AS ({READ_NODES_SQL}),
+o AS (SELECT n.id AS sender, target,
+             CASE WHEN top_id IS NULL OR top_rank < rank THEN n.id ELSE top_id END AS offer_id,
+             CASE WHEN top_id IS NULL OR top_rank < rank THEN rank ELSE top_rank END AS offer_rank
+      FROM n, unnest(n.adj) AS a(target)),
+b AS (SELECT target, offer_id, offer_rank FROM (
+        SELECT *, row_number() OVER (PARTITION BY target ORDER BY offer_rank DESC, offer_id) AS pos FROM o) WHERE pos = 1)
+SELECT n.id, n.rank, b.offer_id AS top_id, b.offer_rank AS top_rank, n.adj FROM n LEFT JOIN b ON b.target = n.id
+"""
+
+
+def _neighborhood_sql(ranks_sql: str) -> str:
+    from linkgraph.plans.influence import _search_hops_sql
+
+    return (
+        f"WITH e AS ({READ_EDGES_LONG_SQL}),\n"
+        f"rr AS (SELECT id, max(rank) AS rank FROM ({ranks_sql}) GROUP BY id),\n"
+        f"{_search_hops_sql(2)}\nSELECT id, rank, top_id, top_rank FROM t2"
+    )
+
+
+NEIGHBORHOOD_JOB_SQL = _neighborhood_sql(READ_RANKS_SQL)
+
+
+def _rank_job_sql() -> str:
+    from linkgraph.plans.influence import _rank_rounds_sql
+
+    edges = f"SELECT DISTINCT t[1] AS src, t[2] AS dst FROM (SELECT {_tokens()} AS t FROM edge_lines)"
+    return (
+        f"WITH {_rank_rounds_sql(edges, 5)}\n"
+        "SELECT id, rank FROM r5 UNION ALL SELECT 'dummy' AS id, (SELECT delta FROM p5) AS rank"
+    )
+
+
+RANK_JOB_SQL = _rank_job_sql()
+
+INFLUENCE_JOB_SQL = _neighborhood_sql(
+    f"SELECT {_integer('id')} AS id, round(rank, 6) AS rank FROM ({RANK_JOB_SQL})"
+    " WHERE id <> 'dummy' AND regexp_full_match(id, '-?[0-9]+') AND TRY_CAST(id AS BIGINT) IS NOT NULL"
+)

@@ -129,3 +129,77 @@ def run_rank_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(final(NEW_RUN, "new_rank"), "id", "full")
         .select("id", "old_rank", "new_rank", (F.col("new_rank") - F.col("old_rank")).alias("change"))
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names), used by the
+# tests to check the Spark jobs.
+_UPLOAD_TOKENS = "string_split_regex(rtrim(value, ' \t'), '[ \t]+')"
+_VALID_UPLOADS = (
+    f"SELECT CAST(t[1] AS BIGINT) AS src, CAST(t[2] AS BIGINT) AS dst, uploaded_at FROM"
+    f" (SELECT {_UPLOAD_TOKENS} AS t, uploaded_at FROM upload_lines) WHERE len(t) = 2"
+    " AND regexp_full_match(t[1], '-?[0-9]+') AND regexp_full_match(t[2], '-?[0-9]+')"
+    " AND TRY_CAST(t[1] AS BIGINT) IS NOT NULL AND TRY_CAST(t[2] AS BIGINT) IS NOT NULL"
+)
+
+EDGE_TABLE_INGEST_SQL = f"SELECT src, dst, min(uploaded_at) AS first_uploaded_at FROM ({_VALID_UPLOADS}) GROUP BY src, dst"
+
+EDGE_TABLE_MERGE_SQL = f"""
+WITH f AS (SELECT src, dst, min(logged_at) AS first_seen FROM follows
+           WHERE src IS NOT NULL AND dst IS NOT NULL GROUP BY src, dst),
+u AS ({EDGE_TABLE_INGEST_SQL})
+SELECT src, dst, first_seen FROM f
+UNION ALL
+SELECT u.src, u.dst, u.first_uploaded_at FROM u ANTI JOIN f ON f.src = u.src AND f.dst = u.dst
+"""
+
+_COMPLETE_ROUNDS = """
+WITH s AS (SELECT DISTINCT run_id, round, id FROM rank_checkpoints),
+f AS (SELECT run_id, id FROM s WHERE round = 1),
+need AS (SELECT run_id, count(*) AS needed FROM f GROUP BY run_id),
+cov AS (SELECT s.run_id, s.round, count(*) AS covered FROM s SEMI JOIN f ON f.run_id = s.run_id AND f.id = s.id
+        GROUP BY s.run_id, s.round)
+SELECT cov.run_id, max(cov.round) AS round FROM cov JOIN need ON need.run_id = cov.run_id
+WHERE covered = needed GROUP BY cov.run_id
+"""
+
+RANK_TABLE_UPSERT_SQL = f"""
+WITH c AS ({_COMPLETE_ROUNDS}),
+rows AS (SELECT k.run_id, k.round, k.id, max(k.rank) AS rank, max(k.saved_at) AS saved_at
+         FROM rank_checkpoints k SEMI JOIN c ON c.run_id = k.run_id AND c.round = k.round
+         GROUP BY k.run_id, k.round, k.id)
+SELECT id, rank, run_id, round, saved_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY run_id DESC) AS pos FROM rows) WHERE pos = 1
+"""
+
+RANK_RUN_DIFF_SQL = f"""
+WITH o AS (SELECT id, max(rank) AS old_rank FROM rank_checkpoints WHERE run_id = '{OLD_RUN}' AND round = {ROUNDS} GROUP BY id),
+n AS (SELECT id, max(rank) AS new_rank FROM rank_checkpoints WHERE run_id = '{NEW_RUN}' AND round = {ROUNDS} GROUP BY id)
+SELECT coalesce(o.id, n.id) AS id, old_rank, new_rank, new_rank - old_rank AS change FROM o FULL JOIN n ON o.id = n.id
+"""
+
+
+def _restart_sql() -> str:
+    from linkgraph.plans.influence import FOLLOW_EDGES_SQL, _rank_rounds_sql
+
+    start_round = f"(SELECT coalesce(max(round), 0) FROM ({_COMPLETE_ROUNDS}) WHERE run_id = '{STOPPED_RUN}')"
+    saved = (
+        f"SELECT id, max(rank) AS rank FROM rank_checkpoints WHERE run_id = '{STOPPED_RUN}'"
+        f" AND round = {start_round} GROUP BY id"
+    )
+    choose = " UNION ALL ".join(
+        f"SELECT id, rank FROM r{k} WHERE {ROUNDS} - {start_round} = {k}" for k in range(0, ROUNDS + 1)
+    )
+    return f"WITH {_rank_rounds_sql(FOLLOW_EDGES_SQL, ROUNDS, start_sql=saved, missing='1.0')}\n{choose}"
+
+
+PAGE_RANK_RESTART_SQL = _restart_sql()
+
+
+def _after_merge_sql() -> str:
+    from linkgraph.plans.influence import FOLLOW_EDGES_SQL, _rank_rounds_sql
+
+    edges = f"{FOLLOW_EDGES_SQL} UNION SELECT src, dst FROM ({_VALID_UPLOADS})"
+    return f"WITH {_rank_rounds_sql(edges, ROUNDS)} SELECT id, rank FROM r{ROUNDS}"
+
+
+RANK_AFTER_MERGE_SQL = _after_merge_sql()
