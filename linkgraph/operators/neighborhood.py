@@ -39,8 +39,9 @@ def choose_offer(id_col: Column, rank_col: Column, top_col: Column) -> Column:
 
 
 def _best(offer: Column) -> Column:
-    """Aggregate picking the largest offer value, ties to the smallest id."""
-    return F.min(F.struct((F.lit(0.0) - offer["value"]).alias("neg"), offer["key"].alias("key"), offer["value"].alias("value")))
+    """Aggregate picking the largest offer value, ties to the smallest id; null offers are skipped."""
+    ordered = F.struct((F.lit(0.0) - offer["value"]).alias("neg"), offer["key"].alias("key"), offer["value"].alias("value"))
+    return F.min(F.when(offer.isNotNull(), ordered))
 
 
 def _as_top(best: Column) -> Column:
@@ -118,11 +119,22 @@ def top_neighbors(
         .select("id", F.coalesce("given", F.lit(0.0)).alias("rank"), F.lit(None).cast("struct<key:bigint,value:double>").alias("top"))
         .checkpoint()
     )
+    offer_type = "struct<key:bigint,value:double>"
     for k in range(1, hops + 1):
         offers = state.select("id", choose_offer(F.col("id"), F.col("rank"), F.col("top")).alias("offer"))
-        best = keyed.join(offers).groupBy(F.col("src").alias("id")).agg(_best(F.col("offer")).alias("best"))
+        # Offers and the vertices' own rows meet in one grouped aggregation,
+        # so a hop needs no join after the edge join.
+        sent = keyed.join(offers).select(
+            F.col("src").alias("id"), "offer", F.lit(None).cast("double").alias("own_rank")
+        )
+        own = state.select("id", F.lit(None).cast(offer_type).alias("offer"), F.col("rank").alias("own_rank"))
         state = (
-            state.drop("top").join(best, "id", "left").select("id", "rank", _as_top(F.col("best")).alias("top")).checkpoint()
+            sent.unionByName(own)
+            .groupBy("id")
+            .agg(_best(F.col("offer")).alias("best"), F.max("own_rank").alias("rank"))
+            .where(F.col("rank").isNotNull())
+            .select("id", "rank", _as_top(F.col("best")).alias("top"))
+            .checkpoint()
         )
         if on_hop is not None:
             on_hop(k, state)

@@ -12,11 +12,12 @@ round with exactly delta / N, and the dangling pool gains its own 0.15.
 
 Plan shape per round: the edges are stored once, partitioned by source with
 heavy sources salted (``KeyedEdges``); the ranks, one row per vertex, are
-shuffled into that layout; contributions are summed per target with map-side
-partial sums; the new ranks are joined back to the vertex table on its own
-partitioning and checkpointed, so lineage and plan size stay constant over
-any number of rounds. Only two scalars per round (the pool and, on request,
-the largest change) reach the Spark driver.
+shuffled into that layout, so the edges never move again; contributions are
+summed per target with map-side partial sums in the same aggregation that
+carries every vertex's own row, and the new state is checkpointed, so
+lineage and plan size stay constant over any number of rounds. Only a few
+scalars per round (the dead ends' rank, the total and, on request, the
+largest change) reach the Spark driver, from one small aggregate job.
 """
 
 from __future__ import annotations
@@ -76,31 +77,61 @@ class RankGraph:
             .checkpoint()
         )
 
-    def pool(self, state: DataFrame, reset: float = RESET_PROBABILITY) -> float:
-        """The damped rank of the dead ends, ``delta``, for the next round."""
+    def summary(self, state: DataFrame, change: bool = False):
+        """One job over a state: rank of the dead ends, total rank and, optionally, largest change."""
+        aggs = [
+            F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))).alias("dead"),
+            F.sum("rank").alias("total"),
+        ]
+        if change:
+            aggs.append(F.max("change").alias("change"))
+        return state.agg(*aggs).first()
+
+    def pool(self, summary, reset: float = RESET_PROBABILITY) -> float:
+        """The damped rank of the dead ends, ``delta``, from a state's summary."""
         if not self.has_dangling:
             return 0.0
-        total = state.where(F.col("out_degree") == 0).agg(F.sum("rank")).first()[0] or 0.0
-        return reset + (1.0 - reset) * float(total)
+        return reset + (1.0 - reset) * float(summary["dead"] or 0.0)
 
-    def step(self, state: DataFrame, reset: float = RESET_PROBABILITY, track_change: bool = False):
-        """One round; returns ``(delta, new_state)`` with the new state checkpointed."""
-        delta = self.pool(state, reset)
+    def step(self, state: DataFrame, delta: float, reset: float = RESET_PROBABILITY, track_change: bool = False):
+        """One round with the pool ``delta`` of ``state``; returns the new state, checkpointed.
+
+        The vertex rows and the per-edge contributions meet in one grouped
+        aggregation: contributions are summed map-side per target and the
+        vertex attributes ride along, so the round needs no join after the
+        edge join and a vertex with millions of in-edges is summed in every
+        task before the shuffle.
+        """
         shares = state.where(F.col("out_degree") > 0).select("id", (F.col("rank") / F.col("out_degree")).alias("share"))
-        received = (
-            self.keyed.join(shares)
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum("share").alias("received"))
+        none_long = F.lit(None).cast("bigint")
+        received = self.keyed.join(shares).select(
+            F.col("dst").alias("id"),
+            F.col("share"),
+            none_long.alias("out_degree"),
+            none_long.alias("in_degree"),
+            F.lit(None).cast("double").alias("previous"),
+        )
+        own = state.select(
+            "id",
+            F.lit(None).cast("double").alias("share"),
+            "out_degree",
+            "in_degree",
+            F.col("rank").alias("previous"),
+        )
+        folded = received.unionByName(own).groupBy("id").agg(
+            F.sum("share").alias("received"),
+            F.max("out_degree").alias("out_degree"),
+            F.max("in_degree").alias("in_degree"),
+            F.max("previous").alias("previous"),
         )
         base = F.when(
             F.col("in_degree") > 0, F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("received"), F.lit(0.0))
         ).otherwise(F.lit(0.0))
-        new_rank = (base + F.lit(delta / self.n)).alias("rank")
-        cols = ["id", "out_degree", "in_degree", new_rank]
+        new_rank = base + F.lit(delta / self.n)
+        cols = ["id", "out_degree", "in_degree", new_rank.alias("rank")]
         if track_change:
-            cols.append(F.abs(base + F.lit(delta / self.n) - F.col("rank")).alias("change"))
-        new_state = state.join(received, "id", "left").select(*cols).checkpoint()
-        return delta, new_state
+            cols.append(F.abs(new_rank - F.col("previous")).alias("change"))
+        return folded.where(F.col("out_degree").isNotNull()).select(*cols).checkpoint()
 
     def release(self) -> None:
         self.keyed.release()
@@ -133,7 +164,8 @@ def page_rank(
         return graph.vertices.select("id", F.lit(0.0).alias("rank"))
     state = graph.start(initial, missing_rank)
     for k in range(1, iterations + 1):
-        delta, state = graph.step(state, reset_probability)
+        delta = graph.pool(graph.summary(state), reset_probability) if graph.has_dangling else 0.0
+        state = graph.step(state, delta, reset_probability)
         if on_round is not None:
             on_round(k, delta, state)
     graph.release()
@@ -155,11 +187,12 @@ def page_rank_until_converged(
     state = graph.start()
     rounds = 0
     if graph.n > 0:
+        summary = graph.summary(state)
         while rounds < max_rounds:
-            _, state = graph.step(state, reset_probability, track_change=True)
+            state = graph.step(state, graph.pool(summary, reset_probability), reset_probability, track_change=True)
             rounds += 1
-            largest = state.agg(F.max("change")).first()[0] or 0.0
-            if largest < tolerance:
+            summary = graph.summary(state, change=True)
+            if (summary["change"] or 0.0) < tolerance:
                 break
     graph.release()
     return _ranks(state), rounds
