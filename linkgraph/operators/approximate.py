@@ -79,3 +79,144 @@ def approx_two_hop_reach(edges: DataFrame, lg_k: int = REACH_LG_K) -> DataFrame:
         .agg(F.hll_union_agg("sketch", True).alias("sketch"))
     )
     return reach.select("id", F.hll_sketch_estimate("sketch").cast("bigint").alias("reach_estimate"))
+
+
+def _uniform(*cols) -> "F.Column":
+    """A deterministic uniform number in [0, 1) from a hash of the columns.
+
+    Re-executed tasks draw the same numbers, so a walk never changes when a
+    lost partition is recomputed.
+    """
+    return F.pmod(F.xxhash64(*cols), F.lit(1 << 31)).cast("double") / float(1 << 31)
+
+
+def approx_page_rank(
+    edges: DataFrame,
+    walks_per_vertex: int = 16,
+    seed: int = 1,
+    bucket_size: int = 1024,
+    reset_probability: float = 0.15,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Estimates the converged damped ranks by simulated random walks.
+
+    The ranks estimated are the fixed point of the rounds of
+    ``linkgraph.operators.ranking`` (the limit of ever more rounds), which
+    solve r = a + M r + (c / N) with a(v) = 0.15 for a vertex with an
+    in-edge, M the damped walk along out-edges and c the pool of dead ends
+    (0.15 plus 0.85 times their rank, when any exist). By linearity r = x +
+    c y, where x is the walk mass started from a and y the walk mass started
+    uniformly; both are estimated by walkers that stop with probability 0.15
+    per step and at dead ends, and c follows from them in closed form.
+
+    A walker at u picks one of u's out-edges: u's edges are split into
+    ``ceil(outdeg / bucket_size)`` hash buckets, the walker picks a bucket
+    and then a member uniformly and its weight is multiplied by
+    ``buckets x bucket size / outdeg``, which keeps the estimate unbiased
+    while no group ever holds more than about ``bucket_size`` edges. Walkers
+    are checkpointed every step and the walk ends when none are left.
+    Returns ``id, rank``.
+    """
+    spark = edges.sparkSession
+    from pyspark import StorageLevel
+
+    from linkgraph.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    continue_probability = 1.0 - reset_probability
+    e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst").distinct()
+    outs = e.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("deg"))
+    ins = e.select(F.col("dst").alias("id")).distinct().select("id", F.lit(True).alias("has_in"))
+    vertex = (
+        outs.join(ins, "id", "full")
+        .select(
+            "id",
+            F.coalesce("deg", F.lit(0)).alias("deg"),
+            F.coalesce("has_in", F.lit(False)).alias("has_in"),
+        )
+        .withColumn("buckets", F.greatest(F.lit(1), F.ceil(F.col("deg") / F.lit(bucket_size))).cast("int"))
+        .checkpoint()
+    )
+    n = vertex.count()
+    if n == 0:
+        return spark.createDataFrame([], "id bigint, rank double")
+    dead = vertex.where(F.col("deg") == 0).limit(1).count() > 0
+    # Out-edges grouped in hash buckets; each member carries what a walker
+    # arriving there needs, so a step is a single join.
+    target = vertex.select(F.col("id").alias("dst"), F.col("deg").alias("next_deg"), F.col("buckets").alias("next_buckets"))
+    source = vertex.select(F.col("id").alias("src"), "buckets")
+    members = (
+        e.join(source, "src")
+        .join(target, "dst")
+        .withColumn("bucket", F.pmod(F.xxhash64("dst", F.lit(seed)), F.col("buckets")).cast("int"))
+        .groupBy(F.col("src").alias("at"), "bucket")
+        .agg(F.collect_list(F.struct(F.col("dst").alias("id"), "next_deg", "next_buckets")).alias("members"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    starts = vertex.select(
+        "id",
+        "deg",
+        "buckets",
+        F.explode(
+            F.array(
+                F.struct(F.lit("x").alias("family"), F.when(F.col("has_in"), F.lit(reset_probability)).alias("mass")),
+                F.struct(F.lit("y").alias("family"), F.lit(1.0 / n).alias("mass")),
+            )
+        ).alias("f"),
+    ).where(F.col("f.mass").isNotNull())
+    walkers = starts.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(walks_per_vertex)))).select(
+        F.xxhash64("id", "f.family", "k", F.lit(seed)).alias("walk"),
+        F.col("id").alias("at"),
+        "deg",
+        "buckets",
+        (F.col("f.mass") / F.lit(float(walks_per_vertex))).alias("weight"),
+        F.col("f.family").alias("family"),
+    )
+    walkers = walkers.checkpoint()
+    visits = [walkers.select("at", "family", "weight")]
+    step = 0
+    while True:
+        step += 1
+        moving = walkers.where(
+            (F.col("deg") > 0) & (_uniform("walk", F.lit(step), F.lit(seed), F.lit(1)) < continue_probability)
+        ).withColumn("bucket", F.floor(_uniform("walk", F.lit(step), F.lit(seed), F.lit(2)) * F.col("buckets")).cast("int"))
+        picked = moving.join(members, ["at", "bucket"]).withColumn(
+            "pick",
+            F.element_at(
+                "members",
+                (F.floor(_uniform("walk", F.lit(step), F.lit(seed), F.lit(3)) * F.size("members")) + 1).cast("int"),
+            ),
+        )
+        walkers = picked.select(
+            "walk",
+            F.col("pick.id").alias("at"),
+            F.col("pick.next_deg").alias("deg"),
+            F.col("pick.next_buckets").alias("buckets"),
+            (F.col("weight") * F.col("buckets") * F.size("members") / F.col("deg")).alias("weight"),
+            "family",
+        ).checkpoint()
+        if walkers.isEmpty():
+            break
+        visits.append(walkers.select("at", "family", "weight"))
+    members.unpersist()
+    total = visits[0]
+    for more in visits[1:]:
+        total = total.unionByName(more)
+    mass = (
+        total.groupBy(F.col("at").alias("id"))
+        .agg(
+            F.sum(F.when(F.col("family") == "x", F.col("weight")).otherwise(0.0)).alias("x"),
+            F.sum(F.when(F.col("family") == "y", F.col("weight")).otherwise(0.0)).alias("y"),
+        )
+        .checkpoint()
+    )
+    c = 0.0
+    if dead:
+        sums = mass.join(vertex.where(F.col("deg") == 0).select("id"), "id").agg(
+            F.sum("x").alias("x"), F.sum("y").alias("y")
+        ).first()
+        dead_x, dead_y = float(sums["x"] or 0.0), float(sums["y"] or 0.0)
+        c = (reset_probability + continue_probability * dead_x) / (1.0 - continue_probability * dead_y)
+    return vertex.select("id").join(mass, "id", "left").select(
+        "id", (F.coalesce("x", F.lit(0.0)) + F.lit(c) * F.coalesce("y", F.lit(0.0))).alias("rank")
+    )

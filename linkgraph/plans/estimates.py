@@ -21,3 +21,8 @@ def estimated_heavy_followed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def estimated_two_hop_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated accounts reachable in one or two follows: ``id, reach_estimate``."""
     return approximate.approx_two_hop_reach(follow_rows(spark, tables_dir))
+
+
+def estimated_converged_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Converged ranks estimated by random walks (32 per vertex and family): ``id, rank``."""
+    return approximate.approx_page_rank(follow_rows(spark, tables_dir), walks_per_vertex=32)
