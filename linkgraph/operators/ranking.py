@@ -24,7 +24,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -164,6 +163,8 @@ def page_rank(
         return graph.vertices.select("id", F.lit(0.0).alias("rank"))
     state = graph.start(initial, missing_rank)
     for k in range(1, iterations + 1):
+        # A checkpoint per round keeps the plan constant: the state is read
+        # twice per round, so an uncut plan would double every round.
         delta = graph.pool(graph.summary(state), reset_probability) if graph.has_dangling else 0.0
         state = graph.step(state, delta, reset_probability)
         if on_round is not None:
@@ -278,8 +279,3 @@ def rank_mass_by_round(
 
     page_rank(edges, iterations, reset_probability, on_round=record)
     return spark.createDataFrame(rows, "round int, delta double, total double")
-
-
-def persist_ranks(ranks: DataFrame) -> DataFrame:
-    """Keeps a rank result for several consumers without recomputing it."""
-    return ranks.persist(StorageLevel.MEMORY_AND_DISK)
