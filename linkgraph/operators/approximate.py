@@ -67,18 +67,29 @@ def approx_two_hop_reach(edges: DataFrame, lg_k: int = REACH_LG_K) -> DataFrame:
 
     Every vertex u gets a sketch of itself and its out-neighbors; a vertex's
     reach is the union of the sketches of its out-neighbors. Sketches of
-    small sets hold their items exactly. Returns ``id, reach_estimate``.
+    small sets hold their items exactly. The sketches are joined to the
+    edges on the followed side through the salted edge layout, so an account
+    that a third of all edges point to is spread over many tasks, and the
+    unions are merged map-side before the shuffle. Returns ``id,
+    reach_estimate``.
     """
-    e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst").distinct()
-    itself = e.select(F.explode(F.array("src", "dst")).alias("u")).distinct().select("u", F.col("u").alias("w"))
-    near = e.select(F.col("src").alias("u"), F.col("dst").alias("w")).unionByName(itself)
-    sketches = near.groupBy("u").agg(F.hll_sketch_agg("w", lg_k).alias("sketch"))
+    from linkgraph.operators.partitioning import KeyedEdges
+
+    rows = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst")
+    keyed = KeyedEdges(rows, "dst")
+    e = keyed.edges.select("src", "dst")
+    itself = e.select(F.explode(F.array("src", "dst")).alias("id")).distinct().select("id", F.col("id").alias("w"))
+    near = e.select(F.col("src").alias("id"), F.col("dst").alias("w")).unionByName(itself)
+    sketches = near.groupBy("id").agg(F.hll_sketch_agg("w", lg_k).alias("sketch"))
     reach = (
-        e.join(sketches, e.dst == sketches.u)
+        keyed.join(sketches)
         .groupBy(F.col("src").alias("id"))
         .agg(F.hll_union_agg("sketch", True).alias("sketch"))
+        .select("id", F.hll_sketch_estimate("sketch").cast("bigint").alias("reach_estimate"))
+        .checkpoint()
     )
-    return reach.select("id", F.hll_sketch_estimate("sketch").cast("bigint").alias("reach_estimate"))
+    keyed.release()
+    return reach
 
 
 def _uniform(*cols) -> "F.Column":
