@@ -66,10 +66,12 @@ class KeyedEdges:
         )
         # The salt is a function of (src, dst), so deduplicating on all three
         # columns inside the (key, salt) partitions removes repeated edges
-        # without a second shuffle.
+        # without a second shuffle. Sorting each partition once lets every
+        # later sort-merge join on (key, salt) skip sorting the edges.
         self.edges = (
             salted.repartition(self.partitions, key, "salt")
             .dropDuplicates(["src", "dst", "salt"])
+            .sortWithinPartitions(key, "salt")
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
 
