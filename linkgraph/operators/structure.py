@@ -8,7 +8,7 @@ a third of all edges is pre-aggregated in every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 NODE_TOP = "struct<key:bigint,value:double>"
@@ -201,19 +201,14 @@ def top_followed(edges: DataFrame, k: int = 20) -> DataFrame:
     total = degrees.agg(F.sum("in_degree")).first()[0] or 0
     top = degrees.orderBy(F.desc("in_degree"), F.asc("id")).limit(k)
     return top.select(
-        F.row_number().over(_global_order(F.desc("in_degree"), F.asc("id"))).cast("int").alias("position"),
+        # The window sees only the k rows that survived the top-k.
+        F.row_number().over(Window.orderBy(F.desc("in_degree"), F.asc("id"))).cast("int").alias("position"),
         "id",
         "in_degree",
         (F.col("in_degree") / F.lit(float(total) if total else None)).alias("share"),
     )
 
 
-def _global_order(*cols):
-    from pyspark.sql import Window
-
-    return Window.orderBy(*cols)
-
-
 def graph_profile(edges: DataFrame) -> DataFrame:
     """One-row structural profile of a graph given as edge rows.
 
@@ -237,3 +232,27 @@ def graph_profile(edges: DataFrame) -> DataFrame:
         F.coalesce(F.max("in_degree"), F.lit(0)).cast("bigint").alias("max_in_degree"),
         F.coalesce(F.max("out_degree"), F.lit(0)).cast("bigint").alias("max_out_degree"),
     )
+
+
+def follow_reciprocity(edges: DataFrame) -> DataFrame:
+    """Per vertex, how many of the vertices it points to point back.
+
+    Self-loops are left out. Returns ``id, following, followed_back,
+    reciprocity`` for every vertex with an out-edge to another vertex. Both
+    counts come from grouped aggregates (the mutual pairs from one grouping
+    by unordered pair), so no self-join is needed.
+    """
+    others = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
+    following = others.distinct().groupBy(F.col("src").alias("id")).agg(F.count("*").alias("following"))
+    mutual = mutual_follows(others)
+    back = (
+        mutual.select(F.explode(F.array("a", "b")).alias("id"))
+        .groupBy("id")
+        .agg(F.count("*").alias("followed_back"))
+    )
+    return following.join(back, "id", "left").select(
+        "id",
+        "following",
+        F.coalesce("followed_back", F.lit(0)).alias("followed_back"),
+        (F.coalesce("followed_back", F.lit(0)) / F.col("following")).alias("reciprocity"),
+    )

@@ -117,6 +117,11 @@ def repeated_follow_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return structure.duplicate_edge_report(rows, ["followed_at", "logged_at"])
 
 
+def reciprocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account: accounts it follows, how many follow back, and the ratio."""
+    return structure.follow_reciprocity(follow_rows(spark, tables_dir))
+
+
 def late_follow_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late, back-filled and untimed follow rows per UTC day of arrival.
 
@@ -258,3 +263,10 @@ SELECT CAST(timezone('UTC', logged_at) AS DATE) AS day,
        count(*) FILTER (WHERE followed_at IS NULL) AS untimed_rows
 FROM follows GROUP BY 1
 """
+
+FOLLOW_RECIPROCITY_SQL = f"""
+WITH e AS (SELECT DISTINCT src, dst FROM ({FOLLOW_ROWS_SQL}) WHERE src <> dst)
+SELECT e.src AS id, count(*) AS following, count(b.src) AS followed_back, count(b.src)::DOUBLE / count(*) AS reciprocity
+FROM e LEFT JOIN e b ON b.src = e.dst AND b.dst = e.src
+GROUP BY e.src
+"""
