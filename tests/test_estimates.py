@@ -81,3 +81,16 @@ def test_random_walk_ranks_approach_converged_ranks(spark, data_root):
     errors = [abs(walked[v] - truth[v]) / truth[v] for v in truth if truth[v] > 0]
     assert statistics.median(errors) < 0.03
     assert sum(walked.values()) == pytest.approx(sum(truth.values()), rel=0.03)
+
+
+def test_rank_quantiles_land_within_one_percent(spark, data_root):
+    from linkgraph.plans import influence
+
+    tables = os.path.join(data_root, "sf0.001")
+    ranks = sorted(r.rank for r in influence.follow_ranks(spark, tables).collect())
+    n = len(ranks)
+    for row in influence.rank_distribution(spark, tables).collect():
+        lower = sum(1 for r in ranks if r < row.rank)
+        upper = sum(1 for r in ranks if r <= row.rank)
+        target = row.q * n
+        assert lower - 0.01 * n <= target <= upper + 0.01 * n, (row.q, row.rank)
