@@ -123,3 +123,39 @@ def test_plan_has_no_python_udf(spark):
     state = ranking.page_rank(edges(spark, MIXED), 2)
     plan = state._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def brute_force_ranks(pairs, rounds):
+    """The ranking recurrence in plain Python."""
+    edges = set(pairs)
+    vertices = {v for e in edges for v in e}
+    out = {}
+    for s, d in edges:
+        out.setdefault(s, []).append(d)
+    has_in = {d for _, d in edges}
+    dead = [v for v in vertices if v not in out]
+    rank = {v: 1.0 for v in vertices}
+    for _ in range(rounds):
+        delta = 0.15 + 0.85 * sum(rank[v] for v in dead) if dead else 0.0
+        received = {v: 0.0 for v in vertices}
+        for s, targets in out.items():
+            for d in targets:
+                received[d] += rank[s] / len(targets)
+        rank = {
+            v: (0.15 + 0.85 * received[v] if v in has_in else 0.0) + delta / len(vertices) for v in vertices
+        }
+    return rank
+
+
+@pytest.mark.parametrize("seed,id_type", [(1, "bigint"), (2, "bigint"), (3, "string")])
+def test_random_graphs_match_brute_force(spark, seed, id_type):
+    import random
+
+    rng = random.Random(seed)
+    n = rng.randint(5, 40)
+    pairs = [(rng.randint(0, n), rng.randint(0, n)) for _ in range(rng.randint(n, 4 * n))]
+    pairs += pairs[:3]  # repeated rows
+    if id_type == "string":
+        pairs = [(f"{s:03d}" if s % 2 else str(s), str(d)) for s, d in pairs]
+    got = ranks_of(ranking.page_rank(edges(spark, pairs, id_type), 4, partitions=4))
+    assert got == pytest.approx(brute_force_ranks(pairs, 4), abs=1e-12)
