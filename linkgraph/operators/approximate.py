@@ -18,6 +18,8 @@ RSD = 0.01
 REACH_LG_K = 13
 # Most candidates a heavy-hitter check broadcasts; beyond it a shuffle join runs.
 BROADCAST_CANDIDATES = 100_000
+# Walk steps between folds of the visit weights into per-vertex totals.
+FOLD_STEPS = 10
 
 
 def approx_vertex_count(edges: DataFrame) -> DataFrame:
@@ -125,8 +127,9 @@ def approx_page_rank(
     and then a member uniformly and its weight is multiplied by
     ``buckets x bucket size / outdeg``, which keeps the estimate unbiased
     while no group ever holds more than about ``bucket_size`` edges. Walkers
-    are checkpointed every step and the walk ends when none are left.
-    Returns ``id, rank``.
+    are checkpointed every step, visits are folded into per-vertex totals
+    every few steps, and the walk ends when no walker is left. Returns
+    ``id, rank``.
     """
     spark = edges.sparkSession
     from pyspark import StorageLevel
@@ -184,7 +187,19 @@ def approx_page_rank(
         F.col("f.family").alias("family"),
     )
     walkers = walkers.checkpoint()
-    visits = [walkers.select("at", "family", "weight")]
+
+    def fold(parts: list[DataFrame]) -> DataFrame:
+        """Visit weight per vertex and family, summed over the given parts."""
+        union = parts[0]
+        for more in parts[1:]:
+            union = union.unionByName(more)
+        return union.groupBy("at", "family").agg(F.sum("weight").alias("weight")).checkpoint()
+
+    # Visits are folded into a per-vertex total every FOLD_STEPS steps, so the
+    # stored walk data stays bounded by the vertex count plus a few steps of
+    # walkers, however long the walks run.
+    pending = [walkers.select("at", "family", "weight")]
+    total: DataFrame | None = None
     step = 0
     while True:
         step += 1
@@ -206,13 +221,15 @@ def approx_page_rank(
             (F.col("weight") * F.col("buckets") * F.size("members") / F.col("deg")).alias("weight"),
             "family",
         ).checkpoint()
-        if walkers.isEmpty():
+        finished = walkers.isEmpty()
+        if not finished:
+            pending.append(walkers.select("at", "family", "weight"))
+        if finished or len(pending) >= FOLD_STEPS:
+            total = fold(pending + ([total] if total is not None else []))
+            pending = []
+        if finished:
             break
-        visits.append(walkers.select("at", "family", "weight"))
     members.unpersist()
-    total = visits[0]
-    for more in visits[1:]:
-        total = total.unionByName(more)
     mass = (
         total.groupBy(F.col("at").alias("id"))
         .agg(
