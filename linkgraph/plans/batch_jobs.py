@@ -43,10 +43,47 @@ def rank_lines_of(spark: SparkSession, edges_source, iterations: int = RANK_ROUN
     return rank_text(ranks, pool=pool["delta"])
 
 
-def rank_job(spark: SparkSession, edges_source, out_root: str, iterations: int = RANK_ROUNDS) -> str:
-    """Writes the rank folder ``<out_root>/ranks``; returns its completed path."""
+def _round_stage(round_no: int) -> str:
+    return f"round={round_no:04d}"
+
+
+def rank_job(
+    spark: SparkSession,
+    edges_source,
+    out_root: str,
+    iterations: int = RANK_ROUNDS,
+    stop_after_round: int | None = None,
+) -> str | None:
+    """Writes the rank folder ``<out_root>/ranks``; returns its completed path.
+
+    Every round's ranks are saved as a completed stage ``rounds/round=<k>``
+    (with the pool used in that round), so a stopped run resumes from its
+    last complete round instead of round 0; a completed rank folder is reused
+    as it is. ``stop_after_round`` ends the run after that round, as an
+    operator stopping it would, and then returns None.
+    """
     stages = StageFolders(spark, out_root)
-    return stages.run("ranks", lambda: rank_lines_of(spark, edges_source, iterations))
+    done = stages.completed("ranks")
+    if done is not None:
+        return done
+    saved = StageFolders(spark, f"{out_root.rstrip('/')}/rounds")
+    rounds = saved.completed_stages("round=")
+    start = max((int(name.split("=", 1)[1]) for name in rounds), default=0)
+    start = min(start, iterations)
+    last = spark.read.parquet(rounds[_round_stage(start)]) if start else None
+    pool = {"delta": last.select("delta").first()["delta"] if last is not None and last.head(1) else 0.0}
+    target = iterations if stop_after_round is None else min(stop_after_round, iterations)
+
+    def save(k: int, delta: float, state: DataFrame) -> None:
+        saved.write_parquet(_round_stage(start + k), state.select("id", "rank", F.lit(delta).alias("delta")))
+        pool["delta"] = delta
+
+    edges = string_edges(text_lines(spark, edges_source))
+    initial = last.select("id", "rank") if last is not None else None
+    ranks = page_rank(edges, iterations=max(target - start, 0), initial=initial, on_round=save)
+    if target < iterations:
+        return None
+    return stages.run("ranks", lambda: rank_text(ranks, pool=pool["delta"]))
 
 
 def read_rank_rows(spark: SparkSession, path: str) -> DataFrame:

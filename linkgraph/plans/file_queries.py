@@ -182,6 +182,14 @@ def rank_job_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch_jobs.read_rank_rows(spark, path)
 
 
+def rank_job_resumed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ranking program stopped after round 3, then started again; its rank folder read back."""
+    out = work_path(spark, "rank-job-restart")
+    edges = lines(spark, tables_dir, "edge_lines")
+    batch_jobs.rank_job(spark, edges, out, stop_after_round=3)
+    return batch_jobs.read_rank_rows(spark, batch_jobs.rank_job(spark, edges, out))
+
+
 def adjacency_job_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The adj stage of the search program; its folder read back."""
     edges = lines(spark, tables_dir, "edge_lines")

@@ -17,6 +17,7 @@ CASES = [
     (fq.neighborhood_job_output, fq.NEIGHBORHOOD_JOB_SQL, 0.0),
     (fq.neighborhood_job_resumed, fq.NEIGHBORHOOD_JOB_SQL, 0.0),
     (fq.rank_job_output, fq.RANK_JOB_SQL, 1e-9),
+    (fq.rank_job_resumed, fq.RANK_JOB_SQL, 1e-9),
     (fq.influence_job_output, fq.INFLUENCE_JOB_SQL, 1e-9),
     (mt.ingest_upload_table, mt.EDGE_TABLE_INGEST_SQL, 0.0),
     (mt.merged_edge_table, mt.EDGE_TABLE_MERGE_SQL, 0.0),
