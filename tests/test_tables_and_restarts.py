@@ -68,3 +68,23 @@ def test_partial_stage_is_ignored_and_redone(spark, scratch):
     assert sorted(tuple(r) for r in final.collect()) == sorted(tuple(r) for r in clean.collect())
     assert os.path.exists(os.path.join(partial, "part-00000.txt"))
     assert len(glob.glob(os.path.join(out, "search1", "*", MARKER))) == 1
+
+
+def test_ranking_program_resumes_from_last_complete_round(spark, scratch):
+    lines = spark.createDataFrame(
+        [("1 2",), ("1 3",), ("2 3",), ("3 1",), ("3 4",), ("5 1",), ("6 5",), ("007 7",)], "value string"
+    )
+    clean = batch_jobs.read_rank_rows(spark, batch_jobs.rank_job(spark, lines, os.path.join(scratch, "clean")))
+    out = os.path.join(scratch, "stopped")
+    assert batch_jobs.rank_job(spark, lines, out, stop_after_round=2) is None
+    rounds = StageFolders(spark, os.path.join(out, "rounds")).completed_stages("round=")
+    assert sorted(rounds) == ["round=0001", "round=0002"]
+    # A stop while round 3 was being written: part files but no completion marker.
+    partial = os.path.join(out, "rounds", "round=0003", "attempt-stopped")
+    os.makedirs(partial)
+    open(os.path.join(partial, "part-00000.parquet"), "w").close()
+    resumed = batch_jobs.read_rank_rows(spark, batch_jobs.rank_job(spark, lines, out))
+    expected = {r.id: r.rank for r in clean.collect()}
+    got = {r.id: r.rank for r in resumed.collect()}
+    assert got.keys() == expected.keys() and "dummy" in got
+    assert all(abs(got[k] - expected[k]) < 1e-12 for k in got)
