@@ -10,10 +10,19 @@ built from built-in expressions, so Catalyst plans the work and it runs on a
 cluster as it runs on a laptop.
 """
 
+from linkgraph.operators.approximate import (
+    approx_heavy_targets,
+    approx_page_rank,
+    approx_two_hop_reach,
+    approx_vertex_count,
+)
 from linkgraph.operators.structure import (
     degree_histogram,
     dangling_vertices,
     distinct_edges,
+    duplicate_edge_report,
+    follow_reciprocity,
+    graph_profile,
     in_adjacency,
     in_degrees,
     mutual_follows,
@@ -25,7 +34,9 @@ from linkgraph.operators.structure import (
     sink_edges,
     source_vertices,
     target_vertices,
+    top_followed,
     vertex_degrees,
+    vertex_summary,
     vertices,
 )
 from linkgraph.operators.ranking import (
@@ -34,15 +45,30 @@ from linkgraph.operators.ranking import (
     initial_ranks,
     page_rank,
     page_rank_step,
+    page_rank_until_converged,
     rank_contributions,
+    rank_mass_by_round,
 )
 from linkgraph.operators.neighborhood import (
+    attach_ranks,
     neighbor_offers,
     top_neighbor_step,
     top_neighbors,
 )
 
 __all__ = [
+    "approx_heavy_targets",
+    "approx_page_rank",
+    "approx_two_hop_reach",
+    "approx_vertex_count",
+    "attach_ranks",
+    "duplicate_edge_report",
+    "follow_reciprocity",
+    "graph_profile",
+    "page_rank_until_converged",
+    "rank_mass_by_round",
+    "top_followed",
+    "vertex_summary",
     "dangling_mass",
     "dangling_vertices",
     "damped_scores",
