@@ -179,10 +179,13 @@ def page_rank_until_converged(
     max_rounds: int = 100,
     reset_probability: float = RESET_PROBABILITY,
     partitions: int | None = None,
+    on_round: Callable[[int, float, object], None] | None = None,
 ) -> tuple[DataFrame, int]:
     """Repeats rounds until no rank moves by ``tolerance`` or more.
 
     Returns ``(ranks, rounds)``; stops after ``max_rounds`` in any case.
+    ``on_round(k, delta_k, summary_k)`` sees each round's pool and the
+    summary row (``dead``, ``total``, ``change``) of its result.
     """
     graph = RankGraph(edges, partitions)
     state = graph.start()
@@ -190,9 +193,12 @@ def page_rank_until_converged(
     if graph.n > 0:
         summary = graph.summary(state)
         while rounds < max_rounds:
-            state = graph.step(state, graph.pool(summary, reset_probability), reset_probability, track_change=True)
+            delta = graph.pool(summary, reset_probability)
+            state = graph.step(state, delta, reset_probability, track_change=True)
             rounds += 1
             summary = graph.summary(state, change=True)
+            if on_round is not None:
+                on_round(rounds, delta, summary)
             if (summary["change"] or 0.0) < tolerance:
                 break
     graph.release()

@@ -77,6 +77,23 @@ def converged_follow_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranks.select("id", "rank", F.lit(rounds).cast("int").alias("rounds"))
 
 
+def convergence_by_round(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per round until the ranks stop moving (1e-6, at most 100 rounds): the pool
+    used, the total rank and the largest change of any vertex.
+
+    Columns: ``round, delta, total, max_change``; shows how many rounds a
+    graph needs before its ranks settle.
+    """
+    rows: list[tuple[int, float, float, float]] = []
+    ranking.page_rank_until_converged(
+        follow_rows(spark, tables_dir),
+        1e-6,
+        100,
+        on_round=lambda k, delta, s: rows.append((k, float(delta), float(s["total"]), float(s["change"] or 0.0))),
+    )
+    return spark.createDataFrame(rows, "round int, delta double, total double, max_change double")
+
+
 def part_supplier_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-round ranks of a part -> supplier graph of line items (load test)."""
     return ranking.page_rank(part_supplier_edge_rows(spark, tables_dir), iterations=ROUNDS)

@@ -158,3 +158,16 @@ def test_random_graphs_match_brute_force(spark, seed, id_type):
         pairs = [(f"{s:03d}" if s % 2 else str(s), str(d)) for s, d in pairs]
     got = ranks_of(ranking.page_rank(edges(spark, pairs, id_type), 4, partitions=4))
     assert got == pytest.approx(brute_force_ranks(pairs, 4), abs=1e-12)
+
+
+def test_convergence_rounds_match_the_recurrence(spark):
+    seen = []
+    ranks, rounds = ranking.page_rank_until_converged(
+        edges(spark, MIXED), 1e-6, 100, on_round=lambda k, d, s: seen.append((k, d, s["total"], s["change"]))
+    )
+    assert [k for k, *_ in seen] == list(range(1, rounds + 1))
+    assert seen[-1][3] < 1e-6 <= seen[-2][3]
+    for k, _, total, change in seen[:3]:
+        now, before = brute_force_ranks(MIXED, k), brute_force_ranks(MIXED, k - 1)
+        assert total == pytest.approx(sum(now.values()), abs=1e-9)
+        assert change == pytest.approx(max(abs(now[v] - before[v]) for v in now), abs=1e-12)
