@@ -18,14 +18,10 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def output_folder(base: str) -> tuple:
-    """The pyarrow file system and path of a folder given as a path or URI."""
+def file_system(uri: str):
+    """The pyarrow file system that holds a path or URI, and the path in it."""
     from pyarrow import fs
 
-    system, path = fs.FileSystem.from_uri(base if "://" in base else "file:" + base if base.startswith("/") else base)
-    return system, path
-
-
-def publish(system, temporary: str, final: str) -> None:
-    """Renames a finished file; of two attempts at the same task, either will do."""
-    system.move(temporary, final)
+    if uri.startswith("file:/"):
+        uri = "/" + uri[5:].lstrip("/")
+    return fs.FileSystem.from_uri(uri)
