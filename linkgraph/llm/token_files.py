@@ -21,7 +21,9 @@ import json
 import os
 import uuid
 import zlib
+from array import array
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +42,8 @@ BLOCK_TOKENS = 1 << 20
 FILE_TOKENS = 1 << 23
 #: Blocks that one reading task decodes.
 READ_BLOCKS = 4
-TABLE_WORDS, LONGEST_KEPT = 500_000, 64
+#: Words in a task's table, some 200 MB, and the longest word that it keeps.
+TABLE_WORDS, LONGEST_KEPT = 1_000_000, 64
 MAGIC = b"TOKRANS1"
 
 
@@ -52,30 +55,31 @@ class WordIds(dict):
 
     def __init__(self, model: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(model)
+        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
     def __missing__(self, word: bytes) -> bytes:
-        low = word.lower()
-        if low.isalpha():
-            # Plain letters pass through normalising and splitting as they are.
-            ids = self[low] if low != word else self._ids([t.id for t in self.tokenizer.model.tokenize(low.decode())])
-        elif low[-1:] in (b".", b",") and low[:-1].isalpha():
-            ids = self[low[:-1]] + self._ids(self.tokenizer.encode(low[-1:].decode(), add_special_tokens=False).ids)
+        text = word.decode()
+        plain = lambda x: x.isalpha() and x == x.lower() and is_normalized("NFC", x)
+        if plain(text):
+            # Normalising and splitting leave such a word as it is.
+            shown = text if word.isascii() else self.as_bytes(text)[0][0]
+            ids = array("I", [t.id for t in self.tokenizer.model.tokenize(shown)]).tobytes()
+        elif text[-1] in ".," and plain(text[:-1]):
+            ids = self[word[:-1]] + self[word[-1:]]
         else:
-            ids = self._ids(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if len(word) <= LONGEST_KEPT:
             self[word] = ids
         return ids
 
-    @staticmethod
-    def _ids(ids: list[int]) -> bytes:
-        return np.array(ids, "<u4").tobytes()
-
     def encode(self, text: bytes) -> np.ndarray:
         """The ids of a whole UTF-8 text and the end id."""
         if len(self) > TABLE_WORDS:
             self.clear()
+        text = text if b"<|" in text else text.lower()  # only special tokens depend on case
         return np.frombuffer(b"".join(map(self.__getitem__, text.split())) + END_ID.to_bytes(4, "little"), "<u4")
 
 
