@@ -36,7 +36,7 @@ def components(links: DataFrame) -> DataFrame:
     the smallest node that can be reached. Large-star and small-star steps
     alternate until neither changes the edges; long chains shorten fast.
     """
-    edges, before = links.distinct(), None
+    edges, before = stored(links.distinct(), "links"), None
     while True:
         edges = stored(_stars(_stars(edges, True), False), "component-edges")
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
