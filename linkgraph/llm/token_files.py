@@ -42,33 +42,45 @@ BLOCK_TOKENS = 1 << 20
 FILE_TOKENS = 1 << 23
 #: Blocks that one reading task decodes.
 READ_BLOCKS = 4
-#: Words in a task's table, some 200 MB, and the longest word that it keeps.
-TABLE_WORDS, LONGEST_KEPT = 1_000_000, 64
+#: Words in a task's table, some 300 MB, and the longest word that it keeps.
+TABLE_WORDS, LONGEST_KEPT = 1_500_000, 64
 MAGIC = b"TOKRANS1"
 
 
 # --- token ids --------------------------------------------------------------
 
 
+class ByteLetters(dict):
+    """For each character the letters that stand for its UTF-8 bytes in the vocabulary."""
+
+    def __missing__(self, character: int) -> str:
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        level = ByteLevel(add_prefix_space=False, use_regex=False)
+        self[character] = level.pre_tokenize_str(chr(character))[0][0]
+        return self[character]
+
+
 class WordIds(dict):
     """Ids of words between white space, found once; this tokenizer's tokens never cross it."""
 
     def __init__(self, model: str):
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
 
-        self.tokenizer = Tokenizer.from_str(model)
-        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.tokenizer, self.letters = Tokenizer.from_str(model), ByteLetters()
+        self.split_word = self.tokenizer.model.tokenize
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        plain = lambda x: x.isalpha() and x == x.lower() and is_normalized("NFC", x)
-        if plain(text):
+        end = word[-1:] if len(word) > 1 and word[-1:] in b".," else b""
+        letters = text[:-1] if end else text
+        if letters.isalpha() and letters == letters.lower() and is_normalized("NFC", letters):
             # Normalising and splitting leave such a word as it is.
-            shown = text if word.isascii() else self.as_bytes(text)[0][0]
-            ids = array("I", [t.id for t in self.tokenizer.model.tokenize(shown)]).tobytes()
-        elif text[-1] in ".," and plain(text[:-1]):
-            ids = self[word[:-1]] + self[word[-1:]]
+            if end:
+                ids = self[word[:-1]] + self[end]
+            else:
+                shown = text if word.isascii() else text.translate(self.letters)
+                ids = array("I", [t.id for t in self.split_word(shown)]).tobytes()
         else:
             ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if len(word) <= LONGEST_KEPT:
