@@ -42,10 +42,14 @@ CHUNK = 1 << 20
 
 def base32_sha1(content: Column) -> Column:
     """The SHA-1 of a column in the base 32 that archives use."""
-    digits = F.sha1(content)
-    fives = [F.conv(F.substring(digits, 5 * i + 1, 5), 16, 10).cast("int") for i in range(8)]
-    letter = lambda value, shift: F.substr(F.lit(BASE32), F.shiftright(value, shift).bitwiseAND(31) + 1, F.lit(1))
-    return F.concat(*[letter(value, shift) for value in fives for shift in (15, 10, 5, 0)])
+
+    def letters(digits: Column) -> Column:
+        fives = [F.conv(F.substring(digits, 5 * i + 1, 5), 16, 10).cast("int") for i in range(8)]
+        letter = lambda value, shift: F.substr(F.lit(BASE32), F.shiftright(value, shift).bitwiseAND(31) + 1, F.lit(1))
+        return F.concat(*[letter(value, shift) for value in fives for shift in (15, 10, 5, 0)])
+
+    # As the element of an array the digest is worked out once, not once for each letter.
+    return F.transform(F.array(F.sha1(content)), letters)[0]
 
 
 def _record(date: str) -> Column:
