@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.llm.storage import stored
+from linkgraph.llm.texts import utf8_texts
 from linkgraph.sources.tables import table
 
 WINDOW_WORDS = 13
@@ -59,7 +60,7 @@ class WordCodes(dict):
     """Codes of words, worked out once; starts anew when it has grown large."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > 300_000:
             self.clear()
         bare = word.strip(EDGES) or word
         low = bare.lower()
@@ -197,7 +198,7 @@ def _matches(block):
     """A column function: the items that a text holds, with their matching places."""
 
     def matches(texts: pa.Array) -> pa.Array:
-        found = [[{"item_id": i, "places": n} for i, n in sorted(block.value.matches(t).items())] if t else [] for t in texts.to_pylist()]
+        found = [[{"item_id": i, "places": n} for i, n in sorted(block.value.matches(t.decode()).items())] for t in utf8_texts(texts)]
         return pa.array(found, pa.list_(pa.struct([("item_id", pa.int64()), ("places", pa.int64())])))
 
     return F.arrow_udf(matches, "array<struct<item_id: long, places: long>>")

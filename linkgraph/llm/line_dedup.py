@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.llm.storage import stored
+from linkgraph.llm.texts import utf8_texts
 from linkgraph.session import default_partitions
 from linkgraph.sources.tables import table
 
@@ -212,16 +213,16 @@ WITHOUT = "kept string, n_lines long, n_dropped long"
 
 
 def _without(texts: pa.Array, drops: pa.Array) -> pa.Array:
-    """Each text without the lines whose key hash is listed beside it."""
-    rows = []
-    for text, drop in zip(texts.cast(pa.binary()).to_pylist(), drops.to_pylist()):
-        lines = (text or b"").split(b"\n")
-        kept = lines
-        if drop:
-            drop = {x % (1 << 64) for x in drop}
-            kept = [x for x in lines if xxhash.xxh64_intdigest(x.strip().lower(), 42) not in drop]
-        rows.append((b"\n".join(kept), len(lines), len(lines) - len(kept)))
-    kept, n_lines, n_dropped = zip(*rows) if rows else ((), (), ())
+    """Each text without the lines whose key hash is listed beside it; null if it keeps all."""
+    kept, n_lines, n_dropped = [], [], []
+    for text, drop in zip(utf8_texts(texts), drops):
+        rest, lines = None, text.count(b"\n") + 1
+        if drop.is_valid:
+            hashes = {x % (1 << 64) for x in drop.as_py()}
+            rest = [x for x in text.split(b"\n") if xxhash.xxh64_intdigest(x.strip().lower(), 42) not in hashes]
+        n_lines.append(lines)
+        n_dropped.append(0 if rest is None else lines - len(rest))
+        kept.append(None if rest is None else b"\n".join(rest))
     return pa.StructArray.from_arrays(
         [pa.array(kept, pa.binary()).cast(pa.string()), pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())],
         ["kept", "n_lines", "n_dropped"],
@@ -241,7 +242,7 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> Dat
     return (
         rows.join(drops, F.coalesce("document.doc_id", F.lit(NO_ID)) == F.col("id"), "left")
         .select("document", F.arrow_udf(_without, WITHOUT)("document.text", "drop").alias("lines"))
-        .select("document", "lines.*")
+        .select("document", F.coalesce("lines.kept", "document.text", F.lit("")).alias("kept"), "lines.n_lines", "lines.n_dropped")
     )
 
 

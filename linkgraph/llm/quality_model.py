@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.llm.storage import stored
+from linkgraph.llm.texts import utf8_texts
 from linkgraph.sources.tables import table
 
 MAX_TRAINING_ROWS = 20_000
@@ -122,7 +123,7 @@ class FactorisationMachine:
 
 
 def _features(texts: pa.Array, sizes: pa.Array) -> pa.Array:
-    found = [features(t or b"", n or 0) for t, n in zip(texts.cast(pa.binary()).to_pylist(), sizes.to_pylist())]
+    found = [features(t, n or 0) for t, n in zip(utf8_texts(texts), sizes.to_pylist())]
     return pa.array(found, pa.list_(pa.int32()))
 
 
@@ -151,8 +152,8 @@ def quality_score(model: FactorisationMachine, spark: SparkSession) -> Column:
     shared = spark.sparkContext.broadcast(model)
 
     def score(texts: pa.Array, sizes: pa.Array) -> pa.Array:
-        pairs = zip(texts.cast(pa.binary()).to_pylist(), sizes.to_pylist())
-        return pa.array([shared.value.score(features(t or b"", n or 0)) for t, n in pairs], pa.float64())
+        pairs = zip(utf8_texts(texts), sizes.to_pylist())
+        return pa.array([shared.value.score(features(t, n or 0)) for t, n in pairs], pa.float64())
 
     return F.arrow_udf(score, "double")("text", "n_chars")
 

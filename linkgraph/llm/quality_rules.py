@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.llm.storage import stored
+from linkgraph.llm.texts import utf8_texts
 from linkgraph.sources.tables import table
 
 MIN_WORDS = 50
@@ -68,7 +69,7 @@ def text_statistics(text: bytes) -> tuple[int, ...]:
 
 
 def _statistics(texts: pa.Array) -> pa.Array:
-    rows = [text_statistics(t or b"") for t in texts.cast(pa.binary()).to_pylist()]
+    rows = [text_statistics(t) for t in utf8_texts(texts)]
     return pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)] or [pa.array([], pa.int64())] * 5, STATISTICS)
 
 

@@ -22,12 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkgraph.llm.texts import utf8_texts
 from linkgraph.sources.tables import table
 
 MODEL = "piece_bpe_32k.model"
 MARKER = "▁"
 #: Words in a task's table, and the longest word that it keeps.
-TABLE_WORDS, LONGEST_KEPT = 400_000, 64
+TABLE_WORDS, LONGEST_KEPT = 200_000, 64
 
 
 class WordPieces(dict):
@@ -77,15 +78,30 @@ def _model(path: str | None) -> bytes:
         return f.read()
 
 
-def _id_lists(found: list[bytes]) -> pa.Array:
-    ends = np.cumsum([0, *(len(x) // 4 for x in found)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+class IdLists:
+    """Collects lists of ids in one growing buffer."""
+
+    def __init__(self):
+        self.ids, self.ends = bytearray(), [0]
+
+    def add(self, ids: bytes) -> None:
+        self.ids += ids
+        self.ends.append(len(self.ids) // 4)
+
+    def array(self) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(self.ends, pa.int32()), pa.array(np.frombuffer(self.ids, np.int32)))
 
 
 def encode(text: Column | str, model_path: str | None = None) -> Column:
     """The ids of each text, without begin or end ids."""
     model = _model(model_path)
-    ids = lambda texts: _id_lists([word_pieces(model).encode(t) for t in texts.to_pylist()])
+
+    def ids(texts: pa.Array) -> pa.Array:
+        found = IdLists()
+        for text in utf8_texts(texts):
+            found.add(word_pieces(model).encode(text.decode()))
+        return found.array()
+
     return F.arrow_udf(ids, "array<int>")(text)
 
 
@@ -104,10 +120,12 @@ def encode_and_decode(text: Column | str, model_path: str | None = None) -> Colu
     model = _model(model_path)
 
     def both(texts: pa.Array) -> pa.Array:
-        pieces = word_pieces(model)
-        found = [pieces.encode(t) for t in texts.to_pylist()]
-        decoded = [pieces.decode(np.frombuffer(x, np.int32)) for x in found]
-        return pa.StructArray.from_arrays([_id_lists(found), pa.array(decoded, pa.string())], ["ids", "decoded"])
+        pieces, found, decoded = word_pieces(model), IdLists(), []
+        for text in utf8_texts(texts):
+            ids = pieces.encode(text.decode())
+            found.add(ids)
+            decoded.append(pieces.decode(np.frombuffer(ids, np.int32)))
+        return pa.StructArray.from_arrays([found.array(), pa.array(decoded, pa.string())], ["ids", "decoded"])
 
     return F.arrow_udf(both, "ids array<int>, decoded string")(text)
 

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from linkgraph.llm.components import components
 from linkgraph.llm.storage import stored
+from linkgraph.llm.texts import utf8_texts
 from linkgraph.session import default_partitions
 from linkgraph.sources.tables import table
 
@@ -66,7 +67,7 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(texts: pa.Array) -> pa.Array:
-    return pa.array(np.array([fingerprint(t or b"") for t in texts.cast(pa.binary()).to_pylist()], np.uint64).view(np.int64))
+    return pa.array(np.array([fingerprint(t) for t in utf8_texts(texts)], np.uint64).view(np.int64))
 
 
 # --- tables -----------------------------------------------------------------
