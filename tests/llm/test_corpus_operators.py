@@ -108,7 +108,7 @@ def test_statistics_of_repeated_windows():
 def test_documents_of_recurring_lines_are_rejected(spark):
     words = lambda k, n: " ".join(f"word{k}x{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(n))
     menu = words("menu", 60)
-    made = [(i, f"{chr(97 + i)}{chr(98 + i)} {words(chr(97 + i), 70)}\n{menu}" if i else f"own\n{menu}", None, None, 0) for i in range(25)]
+    made = [(i, f"{chr(97 + i)}{chr(98 + i)} {words(chr(97 + i), 120)}\n{menu}" if i else f"own\n{menu}", None, None, 0) for i in range(25)]
     kept = {x.doc_id: x.text for x in quality_rules.filter_documents(spark.createDataFrame(made, DOCUMENTS)).collect()}
     assert set(kept) == set(range(1, 25))
     assert all(menu not in text for text in kept.values())
