@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A token of an integer edge line: an optional minus sign, then ASCII digits.
-INTEGER_TOKEN = r"^-?[0-9]+$"
-# Rank lines look like "(id,rank)", with at most one space before the rank.
-RANK_LINE = r"^\((.*),(.*)\)$"
+# A stored integer id: an optional minus sign, then ASCII digits. "\z" is the
+# very end; "$" would also match before a final line break.
+INTEGER_TOKEN = r"^-?[0-9]+\z"
+# What the integer edge reader takes: a plus sign is fine as well.
+SIGNED_TOKEN = r"^[+-]?[0-9]+\z"
 # The word that marks the dangling pool line and unranked values in rank files.
 POOL_WORD = "dummy"
 
@@ -35,9 +36,9 @@ def blank_tokens(value: Column | str) -> Column:
     return F.split(strip_trailing_blanks(value), r"[ \t]+")
 
 
-def is_integer_token(token: Column) -> Column:
+def is_integer_token(token: Column, pattern: str = INTEGER_TOKEN) -> Column:
     """True when the token is a decimal that fits a signed 64-bit integer."""
-    return token.rlike(INTEGER_TOKEN) & token.try_cast("bigint").isNotNull()
+    return token.rlike(pattern) & token.try_cast("bigint").isNotNull()
 
 
 def integer_or_null(token: Column) -> Column:

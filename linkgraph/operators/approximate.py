@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 RSD = 0.01
 # DataSketches HLL size for reach estimates: 2^13 buckets, about 1.2% error.
 REACH_LG_K = 13
-# Most candidates a heavy-hitter check broadcasts; beyond it a shuffle join runs.
-BROADCAST_CANDIDATES = 100_000
 # Walk steps between folds of the visit weights into per-vertex totals.
 FOLD_STEPS = 10
 
@@ -50,11 +48,8 @@ def approx_heavy_targets(edges: DataFrame, threshold: float = 0.01) -> DataFrame
         return rows.sparkSession.createDataFrame([], "id bigint, share_estimate double")
     floor_rows = 0.5 * threshold * n_edges * (1 - 5 * RSD)
     candidates = rows.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("n")).where(F.col("n") >= floor_rows)
-    candidates = candidates.select("id").persist()
-    count = candidates.count()
-    side = F.broadcast(candidates) if count <= BROADCAST_CANDIDATES else candidates
     degrees = (
-        rows.join(side, rows.dst == side.id, "left_semi")
+        rows.join(candidates, rows.dst == candidates.id, "left_semi")
         .groupBy(F.col("dst").alias("id"))
         .agg(F.approx_count_distinct("src", RSD).alias("in_degree_estimate"))
     )
@@ -77,6 +72,7 @@ def approx_two_hop_reach(edges: DataFrame, lg_k: int = REACH_LG_K) -> DataFrame:
     """
     from linkgraph.operators.partitioning import KeyedEdges
 
+    checkpoint_dir(edges.sparkSession)
     rows = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst")
     keyed = KeyedEdges(rows, "dst")
     e = keyed.edges.select("src", "dst")

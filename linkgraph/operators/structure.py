@@ -152,7 +152,7 @@ def sink_edges(edges: DataFrame, sink: int = -1) -> DataFrame:
 
 def out_adjacency(edges: DataFrame) -> DataFrame:
     """Each source with its distinct targets in ascending order: ``id, adj``."""
-    return edges.groupBy(F.col("src").alias("id")).agg(F.array_sort(F.collect_set("dst")).alias("adj"))
+    return edges.groupBy(F.col("src").alias("id")).agg(F.sort_array(F.collect_set("dst")).alias("adj"))
 
 
 def in_adjacency(edges: DataFrame) -> DataFrame:
@@ -168,7 +168,7 @@ def in_adjacency(edges: DataFrame) -> DataFrame:
     return (
         reversed_rows.unionByName(sources)
         .groupBy("id")
-        .agg(F.array_sort(F.collect_list("neighbor")).alias("adj"))
+        .agg(F.sort_array(F.collect_list("neighbor")).alias("adj"))
         .select("id", F.lit(0.0).alias("rank"), F.lit(None).cast(NODE_TOP).alias("top"), "adj")
     )
 

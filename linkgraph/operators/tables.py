@@ -13,11 +13,11 @@ already committed, and nothing is deleted:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.sources.edge_text import edge_line_checks
-from linkgraph.sources.stages import MARKER
+from linkgraph.sources.stages import StageFolders
 
 
 def _fs(spark: SparkSession, path: str):
@@ -74,17 +74,21 @@ def create_edge_table(rows: DataFrame, path: str) -> None:
     """Creates the edge table ``src, dst, first_seen`` from timed edge rows.
 
     ``rows`` hold ``src, dst, seen_at``; rows with a null endpoint are
-    ignored. Does nothing when the table already exists.
+    ignored. Does nothing when the table was completely written before. A
+    table that a stopped run left without Spark's success marker is
+    completed: the pairs it lacks are appended.
     """
     spark = rows.sparkSession
-    if table_exists(spark, path):
-        return
-    (
+    edges = (
         rows.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
         .groupBy("src", "dst")
         .agg(F.min("seen_at").alias("first_seen"))
-        .write.parquet(path)
     )
+    if not table_exists(spark, path):
+        edges.write.parquet(path)
+    elif not table_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
+        written = spark.read.schema(edges.schema).parquet(path).select("src", "dst")
+        edges.join(written, ["src", "dst"], "left_anti").select(edges.columns).write.mode("append").parquet(path)
 
 
 def merge_new_edges(spark: SparkSession, path: str, candidates: DataFrame) -> int:
@@ -133,45 +137,34 @@ def saved_round(checkpoints: DataFrame, rounds: DataFrame) -> DataFrame:
     )
 
 
+def _versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """The completely written snapshots of a versioned table."""
+    done = StageFolders(spark, path).completed_stages("version=")
+    return {int(name.split("=", 1)[1]): folder for name, folder in done.items()}
+
+
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """The newest complete snapshot folder of a versioned table, or None."""
-    p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    versions = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version=") and fs.exists(
-            spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)
-        ):
-            versions.append(int(name.split("=", 1)[1]))
-    return f"{path.rstrip('/')}/version={max(versions)}" if versions else None
+    versions = _versions(spark, path)
+    return versions[max(versions)] if versions else None
 
 
 def upsert_latest_ranks(spark: SparkSession, path: str, runs: DataFrame) -> str:
     """Upserts rank rows of several runs into the latest-rank table at ``path``.
 
-    ``runs`` hold ``run_id, round, id, rank, saved_at`` with one row per
-    (run_id, id). Runs apply in ascending ``run_id`` after the rows already
-    stored, and each applied row replaces the id's row, so applying the same
-    runs again yields the same table. Writes a new snapshot and returns it.
+    ``runs`` hold ``run_id, round, id, rank, saved_at``. Of all rows for an id,
+    stored and incoming, the one of the highest ``run_id`` stays, so runs can be
+    applied again and in any order. Writes a new snapshot and returns its
+    folder; what a stopped upsert left behind is ignored.
     """
-    current = latest_version(spark, path)
+    versions = _versions(spark, path)
     cols = ["id", "rank", "run_id", "round", "saved_at"]
-    # The ordering window sees one row per run, never the rank rows.
-    order = runs.select("run_id").distinct().select("run_id", F.row_number().over(Window.orderBy("run_id")).alias("apply_order"))
-    incoming = runs.select(*cols).join(order, "run_id")
-    if current is not None:
-        stored = spark.read.parquet(current).select(*cols, F.lit(0).alias("apply_order"))
-        incoming = stored.unionByName(incoming)
+    rows = runs.select(*cols)
+    if versions:
+        rows = rows.unionByName(spark.read.parquet(versions[max(versions)]).select(*cols))
     merged = (
-        incoming.groupBy("id")
-        .agg(F.max_by(F.struct(*cols[1:]), "apply_order").alias("row"))
+        rows.groupBy("id")
+        .agg(F.max_by(F.struct(*cols[1:]), F.struct("run_id", "round", "saved_at", "rank")).alias("row"))
         .select("id", "row.*")
     )
-    version = 0 if current is None else int(current.rsplit("=", 1)[1]) + 1
-    target = f"{path.rstrip('/')}/version={version}"
-    merged.write.parquet(target)
-    p, fs = _fs(spark, target)
-    fs.create(spark._jvm.org.apache.hadoop.fs.Path(p, MARKER), False).close()
-    return target
+    return StageFolders(spark, path).write_parquet(f"version={max(versions, default=-1) + 1}", merged)

@@ -123,13 +123,13 @@ def rank_file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     has_id = F.col("kept_id").isNotNull()
     return per_id.agg(
-        F.sum("lines").cast("bigint").alias("lines"),
-        F.sum("pool_lines").cast("bigint").alias("pool_lines"),
-        F.sum("skipped_lines").cast("bigint").alias("skipped_lines"),
+        F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"),
+        F.coalesce(F.sum("pool_lines"), F.lit(0)).cast("bigint").alias("pool_lines"),
+        F.coalesce(F.sum("skipped_lines"), F.lit(0)).cast("bigint").alias("skipped_lines"),
         F.coalesce(F.sum(F.when(has_id, F.col("lines"))), F.lit(0)).cast("bigint").alias("kept_lines"),
         F.count(F.when(has_id, 1)).alias("distinct_ids"),
         F.count(F.when(has_id & (F.col("lines") >= 2), 1)).alias("repeated_ids"),
-        F.sum("padded_ids").cast("bigint").alias("padded_ids"),
+        F.coalesce(F.sum("padded_ids"), F.lit(0)).cast("bigint").alias("padded_ids"),
     )
 
 

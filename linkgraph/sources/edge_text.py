@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgraph.functions.text import blank_tokens, integer_or_fail, is_integer_token, strip_trailing_blanks
+from linkgraph.functions.text import SIGNED_TOKEN, blank_tokens, integer_or_fail, is_integer_token, strip_trailing_blanks
 
 LINE = "value"
 
@@ -71,18 +71,20 @@ def edge_line_checks(lines: DataFrame) -> DataFrame:
     Adds ``src``/``dst`` (BIGINT, null unless valid), ``string_reader``
     ('edge' or 'error'), ``integer_reader`` ('edge', 'skip' or 'error') and
     ``reason`` (null when valid, else 'blank', 'token_count' or 'bad_number').
-    Only ASCII spaces and tabs separate tokens and only ASCII digits count.
+    Only ASCII spaces and tabs separate tokens and only ASCII digits count. The
+    integer reader takes ``+5``; a valid upload has no plus signs.
     """
     tokens = blank_tokens(LINE)
     t = F.col("_t")
     two = F.size(t) == 2
     numbers = is_integer_token(F.get(t, 0)) & is_integer_token(F.get(t, 1))
+    readable = is_integer_token(F.get(t, 0), SIGNED_TOKEN) & is_integer_token(F.get(t, 1), SIGNED_TOKEN)
     return (
         lines.withColumn("_t", tokens)
         .withColumn("string_reader", F.when(F.size(t) >= 2, F.lit("edge")).otherwise(F.lit("error")))
         .withColumn(
             "integer_reader",
-            F.when(~two, F.lit("skip")).when(numbers, F.lit("edge")).otherwise(F.lit("error")),
+            F.when(~two, F.lit("skip")).when(readable, F.lit("edge")).otherwise(F.lit("error")),
         )
         .withColumn(
             "reason",

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgraph.functions.text import POOL_WORD, double_or_fail, integer_or_fail, jvm_double_text
+from linkgraph.functions.text import POOL_WORD, double_or_fail, integer_or_fail, is_integer_token, jvm_double_text
 
 LINE = "value"
-RANK_LINE = r"^\(([^,()]*),([^,()]*)\)$"
+# String ids may hold commas and parentheses, so the last comma divides.
+RANK_LINE = r"(?s)^\((.*),([^,()]*)\)\z"
 
 
 def rank_fields(lines: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def parse_rank_lines(lines: DataFrame, non_integer_ids: str = "fail") -> DataFra
     """
     fields = rank_fields(lines).where((F.col("a") != POOL_WORD) & (F.col("b") != POOL_WORD))
     if non_integer_ids == "drop":
-        fields = fields.where(F.col("a").rlike(r"^-?[0-9]+$") & F.col("a").try_cast("bigint").isNotNull())
+        fields = fields.where(is_integer_token(F.col("a")))
     elif non_integer_ids != "fail":
         raise ValueError("non_integer_ids must be 'fail' or 'drop'")
     return fields.select(

@@ -11,8 +11,7 @@ Spark committed it. Spark replays an unfinished batch with the same id and
 data after a restart; a completed batch folder is then reused, a partial one
 ignored, so the sink is exactly-once. Aggregates run in update mode and the
 table keeps every update with its batch id; readers take the newest update
-per key. Windowed aggregates run in append mode behind a watermark and
-write each window once, after it closes.
+per key. Hourly summaries are written when arrivals pass the hour's closing time.
 
 Large keyed state (pairs seen, counts per account) belongs in the RocksDB
 state store on a cluster: set ``spark.sql.streaming.stateStore.providerClass``
@@ -32,10 +31,8 @@ from linkgraph.sources.stages import StageFolders
 
 FOLLOW_SCHEMA = "src bigint, dst bigint, followed_at timestamp, logged_at timestamp"
 UPLOAD_SCHEMA = "path string, line_no bigint, value string, uploaded_at timestamp"
-# Hourly windows close two hours after their end; a row stamped up to
-# CLOCK_SKEW after its arrival would still be on time.
+# Hourly windows close this long after their end.
 LATENESS = "2 hours"
-CLOCK_SKEW_HOURS = 0
 
 
 class BatchTable:
@@ -103,7 +100,9 @@ def _pairs(stream: DataFrame) -> DataFrame:
     return stream.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
 
 
-def stream_degrees(spark: SparkSession, landing: str, table: str, checkpoint: str, direction: str) -> None:
+def stream_degrees(
+    spark: SparkSession, landing: str, table: str, checkpoint: str, direction: str, files_per_batch: int = 1
+) -> None:
     """Keeps distinct follower (``"in"``) or following (``"out"``) counts current.
 
     Each pair counts once however often and however late it arrives; the
@@ -111,7 +110,7 @@ def stream_degrees(spark: SparkSession, landing: str, table: str, checkpoint: st
     """
     key, name = ("dst", "in_degree") if direction == "in" else ("src", "out_degree")
     counts = (
-        _pairs(follow_stream(spark, landing))
+        _pairs(follow_stream(spark, landing, files_per_batch))
         .select("src", "dst")
         .dropDuplicates(["src", "dst"])
         .groupBy(F.col(key).alias("id"))
@@ -126,10 +125,10 @@ def read_degrees(spark: SparkSession, table: str, direction: str) -> DataFrame:
     return BatchTable(spark, table).latest(f"id bigint, {name} bigint", ["id"])
 
 
-def stream_first_follows(spark: SparkSession, landing: str, table: str, checkpoint: str) -> None:
+def stream_first_follows(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1) -> None:
     """Keeps one row per follow pair with its first times and row count."""
     pairs = (
-        _pairs(follow_stream(spark, landing))
+        _pairs(follow_stream(spark, landing, files_per_batch))
         .groupBy("src", "dst")
         .agg(
             F.min("followed_at").alias("first_followed_at"),
@@ -148,64 +147,84 @@ def read_first_follows(spark: SparkSession, table: str) -> DataFrame:
     return BatchTable(spark, table).latest(FIRST_FOLLOWS, ["src", "dst"])
 
 
-def _counted_hours(stream: DataFrame) -> DataFrame:
-    """Rows that count in their hour of follow time, exact repeats once.
+COUNTED_ROWS = "src bigint, dst bigint, followed_at timestamp, logged_at timestamp, window_start timestamp, closes bigint"
+
+
+def _counted_rows(rows: DataFrame) -> DataFrame:
+    """Rows that count in their hour of follow time, with the hour's closing time.
 
     A row counts when its follow time, source and target are known and it
-    arrived at most two hours after its hour ended. The watermark runs on
-    the hour's closing time, which is at most three hours after any row's
-    arrival, so with rows landing in arrival order no counted row is ever
-    behind the watermark. Rows without endpoints still move the watermark.
+    arrived at most two hours after its hour ended.
     """
-    delay_hours = 3 + CLOCK_SKEW_HOURS
+    closes = F.unix_micros(F.col("window_start") + F.expr(f"INTERVAL 1 HOUR + INTERVAL {LATENESS}"))
     return (
-        stream.where(F.col("followed_at").isNotNull())
+        _pairs(rows)
+        .where(F.col("followed_at").isNotNull())
         .withColumn("window_start", F.window("followed_at", "1 hour").start)
-        .withColumn("closes_at", F.col("window_start") + F.expr(f"INTERVAL 1 HOUR + INTERVAL {LATENESS}"))
-        .withWatermark("closes_at", f"{delay_hours} hours")
-        .where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("logged_at") <= F.col("closes_at")))
-        .dropDuplicates(["src", "dst", "followed_at", "logged_at", "closes_at"])
+        .withColumn("closes", closes)
+        .where(F.unix_micros("logged_at") <= F.col("closes"))
+        .distinct()
     )
 
 
-def stream_hourly_follows(spark: SparkSession, landing: str, table: str, checkpoint: str) -> None:
+def _close_hours(
+    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int, summary: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Writes the summary of each hour once a later arrival passes its closing time.
+
+    The clock is the latest ``logged_at``, so a follow time in the future keeps
+    its own hour open and closes no other. If files land out of order and a
+    counted row reaches an hour after it was written, the hour is written
+    again, and readers take the newest summary.
+    """
+    sink, counted, clock = (BatchTable(spark, f"{table}{x}") for x in ("", "/counted", "/clock"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counted.write(batch_id, _counted_rows(batch))
+        clock.write(batch_id, batch.agg(F.max(F.unix_micros("logged_at")).alias("now")))
+        times = clock.read("now bigint", before=batch_id + 1)
+        was, now = times.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("now"))), F.max("now")).first()
+        rows = counted.read(COUNTED_ROWS, before=batch_id + 1).where(F.col("closes") < F.lit(now))
+        due = rows.where((F.col("batch_id") == batch_id) | (F.col("closes") >= F.lit(was))).select("window_start").distinct()
+        rows = rows.join(due, "window_start", "left_semi").select("src", "dst", "followed_at", "logged_at", "window_start")
+        sink.write(batch_id, summary(rows.distinct()))
+
+    run_available(follow_stream(spark, landing, files_per_batch), checkpoint, handle, mode="append")
+
+
+def stream_hourly_follows(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1) -> None:
     """Counts follows and distinct followers per hour, writing each hour once it closes."""
-    hours = (
-        _counted_hours(follow_stream(spark, landing))
-        .groupBy("window_start", "closes_at", "src")
-        .agg(F.count("*").alias("n"))
-        .groupBy("window_start", "closes_at")
-        .agg(F.sum("n").alias("follows"), F.count("*").alias("followers"))
-        .select("window_start", "follows", "followers")
-    )
-    sink = BatchTable(spark, table)
-    run_available(hours, checkpoint, lambda df, batch_id: sink.write(batch_id, df), mode="append")
+
+    def follows(rows: DataFrame) -> DataFrame:
+        by_source = rows.groupBy("window_start", "src").agg(F.count("*").alias("n"))
+        return by_source.groupBy("window_start").agg(F.sum("n").alias("follows"), F.count("*").alias("followers"))
+
+    _close_hours(spark, landing, table, checkpoint, files_per_batch, follows)
 
 
 def read_hourly_follows(spark: SparkSession, table: str) -> DataFrame:
-    return BatchTable(spark, table).read("window_start timestamp, follows bigint, followers bigint").drop("batch_id")
+    return BatchTable(spark, table).latest("window_start timestamp, follows bigint, followers bigint", ["window_start"])
 
 
 def stream_follower_bursts(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, threshold: int = 100
+    spark: SparkSession, landing: str, table: str, checkpoint: str, threshold: int = 100, files_per_batch: int = 1
 ) -> None:
     """Flags accounts gaining ``threshold`` or more follows in one hour, once the hour closes."""
-    bursts = (
-        _counted_hours(follow_stream(spark, landing))
-        .groupBy("window_start", "closes_at", "dst")
-        .agg(F.count("*").alias("follows"))
-        .where(F.col("follows") >= threshold)
-        .select("dst", "window_start", "follows")
-    )
-    sink = BatchTable(spark, table)
-    run_available(bursts, checkpoint, lambda df, batch_id: sink.write(batch_id, df), mode="append")
+
+    def bursts(rows: DataFrame) -> DataFrame:
+        counts = rows.groupBy("dst", "window_start").agg(F.count("*").alias("follows"))
+        return counts.where(F.col("follows") >= threshold)
+
+    _close_hours(spark, landing, table, checkpoint, files_per_batch, bursts)
 
 
 def read_follower_bursts(spark: SparkSession, table: str) -> DataFrame:
-    return BatchTable(spark, table).read("dst bigint, window_start timestamp, follows bigint").drop("batch_id")
+    return BatchTable(spark, table).latest("dst bigint, window_start timestamp, follows bigint", ["dst", "window_start"])
 
 
-def stream_rank_refresh(spark: SparkSession, landing: str, root: str, checkpoint: str, iterations: int = 5) -> None:
+def stream_rank_refresh(
+    spark: SparkSession, landing: str, root: str, checkpoint: str, iterations: int = 5, files_per_batch: int = 1
+) -> None:
     """Reranks all follow rows seen so far after every micro-batch.
 
     Each batch's pairs are stored first; the ranks over everything stored up
@@ -220,7 +239,7 @@ def stream_rank_refresh(spark: SparkSession, landing: str, root: str, checkpoint
         seen = edges.read("src bigint, dst bigint", before=batch_id + 1).select("src", "dst")
         snapshots.run(f"batch={batch_id:012d}", lambda: page_rank(seen, iterations=iterations), fmt="parquet")
 
-    run_available(_pairs(follow_stream(spark, landing)), checkpoint, handle, mode="append")
+    run_available(_pairs(follow_stream(spark, landing, files_per_batch)), checkpoint, handle, mode="append")
 
 
 def read_refreshed_ranks(spark: SparkSession, root: str) -> DataFrame:
@@ -234,11 +253,11 @@ EDGE_ROWS = "src bigint, dst bigint, first_uploaded_at timestamp"
 QUARANTINE_ROWS = "path string, line_no bigint, value string, reason string, first_uploaded_at timestamp"
 
 
-def stream_edge_ingest(spark: SparkSession, landing: str, root: str, checkpoint: str) -> None:
+def stream_edge_ingest(spark: SparkSession, landing: str, root: str, checkpoint: str, files_per_batch: int = 1) -> None:
     """Validates landed upload lines into a distinct edge table and a quarantine.
 
-    A batch adds only the pairs no earlier batch added and quarantines each
-    invalid ``(path, line_no)`` only once, so re-sent files and repeated rows
+    A batch adds only pairs that no earlier batch added, or added with a later
+    upload time if files landed out of order, and quarantines each invalid ``(path, line_no)`` only once, so re-sent files and repeated rows
     add nothing.
     """
     edges = BatchTable(spark, f"{root}/edges")
@@ -246,17 +265,19 @@ def stream_edge_ingest(spark: SparkSession, landing: str, root: str, checkpoint:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid = stored.valid_upload_edges(batch)
-        known = edges.read(EDGE_ROWS, before=batch_id).select("src", "dst")
-        edges.write(batch_id, valid.join(known, ["src", "dst"], "left_anti"))
+        known = edges.read(EDGE_ROWS, before=batch_id).alias("known")
+        held = "new.src = known.src and new.dst = known.dst and new.first_uploaded_at >= known.first_uploaded_at"
+        edges.write(batch_id, valid.alias("new").join(known, F.expr(held), "left_anti"))
         bad = stored.quarantined_lines(batch)
         seen = quarantine.read(QUARANTINE_ROWS, before=batch_id).select("path", "line_no")
         quarantine.write(batch_id, bad.join(seen, ["path", "line_no"], "left_anti"))
 
-    run_available(upload_stream(spark, landing), checkpoint, handle, mode="append")
+    run_available(upload_stream(spark, landing, files_per_batch), checkpoint, handle, mode="append")
 
 
 def read_ingested_edges(spark: SparkSession, root: str) -> DataFrame:
-    return BatchTable(spark, f"{root}/edges").read(EDGE_ROWS).drop("batch_id")
+    rows = BatchTable(spark, f"{root}/edges").read(EDGE_ROWS)
+    return rows.groupBy("src", "dst").agg(F.min("first_uploaded_at").alias("first_uploaded_at"))
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -50,13 +50,13 @@ def test_hourly_windows_close_and_count_once(spark, scratch):
         (1, 9, at(5), at(6)),
         (1, 9, at(5), at(6)),  # an exact repeat counts once
         (2, 9, at(10), at(100)),
-        (3, 8, at(20), at(60 * 3 + 30)),  # arrives after 13:00, when the 10:00 hour closed
         (4, 8, None, at(30)),
     ]
     land(spark, landing, rows)
     fs.stream_hourly_follows(spark, landing, table, ckpt)
     assert fs.read_hourly_follows(spark, table).count() == 0  # the hour is still open
-    land(spark, landing, [(5, 9, at(60 * 8), at(60 * 8 + 1))])
+    # Arrives after 13:00: it closes the 10:00 hour and does not count in it.
+    land(spark, landing, [(3, 8, at(20), at(60 * 3 + 30))])
     fs.stream_hourly_follows(spark, landing, table, ckpt)
     got = sorted(tuple(r) for r in fs.read_hourly_follows(spark, table).collect())
     assert got == [(T0, 2, 2)]
@@ -85,3 +85,16 @@ def test_edge_ingest_restart(spark, scratch):
     assert edges == [(1, 2, at(0)), (3, 4, at(30))]
     bad = sorted((r.path, r.line_no, r.reason) for r in fs.read_quarantine(spark, root).collect())
     assert bad == [("a", 2, "bad_number"), ("a", 3, "blank")]
+
+
+def test_a_follow_time_in_the_future_closes_no_other_hour(spark, scratch):
+    landing, table, ckpt = (os.path.join(scratch, x) for x in ("landing", "table", "ckpt"))
+    year = 60 * 24 * 365
+    land(spark, landing, [(1, 9, at(year), at(1))])
+    fs.stream_hourly_follows(spark, landing, table, ckpt)
+    land(spark, landing, [(1, 9, at(5), at(6)), (2, 9, at(7), at(8))])
+    fs.stream_hourly_follows(spark, landing, table, ckpt)
+    land(spark, landing, [(None, None, None, at(2 * year))])
+    fs.stream_hourly_follows(spark, landing, table, ckpt, files_per_batch=5)
+    got = sorted(tuple(r) for r in fs.read_hourly_follows(spark, table).collect())
+    assert got == [(T0, 2, 2), (at(year), 1, 1)]

@@ -88,3 +88,24 @@ def test_ranking_program_resumes_from_last_complete_round(spark, scratch):
     got = {r.id: r.rank for r in resumed.collect()}
     assert got.keys() == expected.keys() and "dummy" in got
     assert all(abs(got[k] - expected[k]) < 1e-12 for k in got)
+
+
+def test_a_half_written_edge_table_is_completed(spark, scratch):
+    path = os.path.join(scratch, "edges")
+    rows = spark.createDataFrame([(k, k + 1, T0) for k in range(3)], "src bigint, dst bigint, seen_at timestamp")
+    stored.create_edge_table(rows.limit(1), path)
+    os.rename(os.path.join(path, "_SUCCESS"), os.path.join(scratch, "moved-marker"))
+    stored.create_edge_table(rows, path)
+    assert sorted(r.src for r in spark.read.parquet(path).collect()) == [0, 1, 2]
+
+
+def test_upserts_give_the_same_table_in_any_order_and_after_a_crash(spark, scratch):
+    path = os.path.join(scratch, "latest")
+    schema = "run_id string, round int, id bigint, rank double, saved_at timestamp"
+    run = {r: spark.createDataFrame([(r, 1, 1, rank, T0)], schema) for r, rank in (("a", 0.1), ("b", 0.2))}
+    for name in ("a", "b"):
+        stored.upsert_latest_ranks(spark, path, run[name])
+    os.makedirs(os.path.join(path, "version=2", "attempt-stopped"))
+    last = stored.upsert_latest_ranks(spark, path, run["a"])
+    assert [r["rank"] for r in spark.read.parquet(last).collect()] == [0.2]
+    assert stored.latest_version(spark, path).endswith(last.rsplit("/", 1)[1])

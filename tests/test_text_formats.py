@@ -159,3 +159,18 @@ def test_attach_ranks_keeps_nodes(spark):
     assert sorted((r.id, r.rank) for r in attach_ranks(nodes, parsed).collect()) == [(1, 0.5), (2, 0.0)]
     more = rank_text.parse_rank_lines(lines(spark, ["(1,0.5)", "(1,0.7)"]))
     assert sorted((r.id, r.rank) for r in attach_ranks(nodes, more).collect()) == [(1, 0.7), (2, 0.0)]
+
+
+def test_signs_and_line_ends_of_integer_tokens(spark):
+    from linkgraph.sources.edge_text import edge_line_checks
+
+    rows = spark.createDataFrame([("+5 3",), ("1 2\r",), ("-1 2",)], "value string")
+    found = {r.value: (r.integer_reader, r.reason) for r in edge_line_checks(rows).collect()}
+    assert found == {"+5 3": ("edge", "bad_number"), "1 2\r": ("error", "bad_number"), "-1 2": ("edge", None)}
+
+
+def test_string_ids_may_hold_commas_and_parentheses(spark):
+    from linkgraph.sources.rank_text import rank_fields
+
+    rows = spark.createDataFrame([("((v2),0.5)",), ("(a,b,1.0E-4)",)], "value string")
+    assert sorted(tuple(r) for r in rank_fields(rows).collect()) == [("(v2)", "0.5"), ("a,b", "1.0E-4")]
