@@ -63,7 +63,8 @@ def rank_job(
     operator stopping it would, and then returns None.
     """
     stages = StageFolders(spark, out_root)
-    done = stages.completed("ranks")
+    settings = f"rounds={iterations}"
+    done = stages.completed("ranks", settings)
     if done is not None:
         return done
     saved = StageFolders(spark, f"{out_root.rstrip('/')}/rounds")
@@ -83,7 +84,7 @@ def rank_job(
     ranks = page_rank(edges, iterations=max(target - start, 0), initial=initial, on_round=save)
     if target < iterations:
         return None
-    return stages.run("ranks", lambda: rank_text(ranks, pool=pool["delta"]))
+    return stages.run("ranks", lambda: rank_text(ranks, pool=pool["delta"]), settings=settings)
 
 
 def read_rank_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -128,7 +129,8 @@ def neighborhood_job(
 ) -> str:
     """Runs (or resumes) the search program; returns the last stage folder.
 
-    Stages already complete under ``out_root`` are reused. ``stop_after``
+    Stages already complete under ``out_root`` are reused if they were made from
+    the same rank folder and with the same settings. ``stop_after``
     ends the run after the named stage, as an operator stopping it would.
     Any failing stage raises, so the program never reports partial success.
     """
@@ -137,26 +139,34 @@ def neighborhood_job(
     if stop_after == "adj":
         return path
     adj_path = path
-    path = stages.run("join", lambda: join_lines(spark, adj_path, ranks_source, round_digits, non_integer_ids))
+    ranks_name = ranks_source if isinstance(ranks_source, str) else "lines"
+    settings = f"ranks={ranks_name} digits={round_digits} other_ids={non_integer_ids}"
+    path = stages.run(
+        "join", lambda: join_lines(spark, adj_path, ranks_source, round_digits, non_integer_ids), settings=settings
+    )
     if stop_after == "join":
         return path
     for k in range(1, hops + 1):
         previous = path
-        path = stages.run(f"search{k}", lambda previous=previous: search_lines(spark, previous))
+        path = stages.run(f"search{k}", lambda previous=previous: search_lines(spark, previous), settings=settings)
         if stop_after == f"search{k}":
             return path
     return path
 
 
-def influence_job(spark: SparkSession, edges_source, out_root: str) -> str:
+def influence_job(
+    spark: SparkSession, edges_source, out_root: str, iterations: int = RANK_ROUNDS, hops: int = SEARCH_HOPS
+) -> str:
     """Ranks the edge files, then searches with the written rank lines.
 
     Ranks are rounded to 6 decimals when attached, and rank lines whose id is
     not an integer (header tokens read as string ids) are dropped, since no
     integer node can carry them.
     """
-    ranks_path = rank_job(spark, edges_source, out_root)
-    return neighborhood_job(spark, edges_source, ranks_path, out_root, round_digits=6, non_integer_ids="drop")
+    ranks_path = rank_job(spark, edges_source, out_root, iterations)
+    return neighborhood_job(
+        spark, edges_source, ranks_path, out_root, hops=hops, round_digits=6, non_integer_ids="drop"
+    )
 
 
 def read_stage(spark: SparkSession, path: str) -> DataFrame:

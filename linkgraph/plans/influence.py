@@ -15,6 +15,7 @@ from linkgraph.functions.text import round_half_away
 from linkgraph.operators import ranking, structure
 from linkgraph.operators.neighborhood import flatten_top, top_neighbors
 from linkgraph.operators.positions import lower_counts
+from linkgraph.session import work_path
 from linkgraph.sources.tables import (
     checkpoint_ranks,
     follow_rows,
@@ -172,14 +173,14 @@ def audience_of_influencers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def influence_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rank, rank percentile, degrees and two-hop best per account."""
+    """Rank, rank percentile, degrees and two-hop best per account, as a written table read back."""
     edges = follow_rows(spark, tables_dir)
     best = best_within(edges, SEARCH_HOPS)
     degrees = structure.vertex_degrees(edges).select("id", "in_degree", "out_degree")
     n = best.count()
     units = best.withColumn("_units", F.round(F.col("rank") * 1_000_000).cast("bigint"))
     placed = lower_counts(units, "_units", "lower")
-    return placed.join(degrees, "id").select(
+    report = placed.join(degrees, "id").select(
         "id",
         "rank",
         (F.col("lower") / F.lit(float(n))).alias("percentile"),
@@ -188,6 +189,9 @@ def influence_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         "top_id",
         "top_rank",
     )
+    path = work_path(spark, "influence-report")
+    report.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # Reference SQL (DuckDB, tables as views under their names). Rounds and hops

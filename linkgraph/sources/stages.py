@@ -28,38 +28,55 @@ class StageFolders:
     def stage_path(self, stage: str) -> str:
         return f"{self.root}/{stage}"
 
-    def completed(self, stage: str) -> str | None:
-        """The completed attempt folder of ``stage``, or None."""
+    def _settings(self, attempt) -> str | None:
+        """What a complete attempt was made with; None for a partial one."""
+        marker = self._path(attempt, MARKER)
+        if not self._fs.exists(marker):
+            return None
+        stream = self._fs.open(marker)
+        try:
+            return self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def completed(self, stage: str, settings: str | None = None) -> str | None:
+        """The completed attempt folder of ``stage``, or None.
+
+        With ``settings``, only an attempt made with the same ones counts.
+        """
         folder = self._path(self.stage_path(stage))
         if not self._fs.exists(folder):
             return None
         done = []
         for status in self._fs.listStatus(folder):
-            if status.isDirectory() and self._fs.exists(self._path(status.getPath(), MARKER)):
+            made_with = self._settings(status.getPath()) if status.isDirectory() else None
+            if made_with is not None and settings in (None, made_with):
                 done.append(status.getPath().toString())
         return sorted(done)[0] if done else None
 
-    def write_text(self, stage: str, lines: DataFrame) -> str:
+    def write_text(self, stage: str, lines: DataFrame, settings: str = "") -> str:
         """Writes ``value`` lines as a new attempt and marks it complete."""
-        return self._write(stage, lambda attempt: lines.write.text(attempt))
+        return self._write(stage, lambda attempt: lines.write.text(attempt), settings)
 
-    def write_parquet(self, stage: str, rows: DataFrame) -> str:
+    def write_parquet(self, stage: str, rows: DataFrame, settings: str = "") -> str:
         """Writes rows as Parquet in a new attempt and marks it complete."""
-        return self._write(stage, lambda attempt: rows.write.parquet(attempt))
+        return self._write(stage, lambda attempt: rows.write.parquet(attempt), settings)
 
-    def _write(self, stage: str, writer) -> str:
+    def _write(self, stage: str, writer, settings: str) -> str:
         attempt = f"{self.stage_path(stage)}/attempt-{uuid.uuid4().hex[:12]}"
         writer(attempt)
-        self._fs.create(self._path(attempt, MARKER), False).close()
+        marker = self._fs.create(self._path(attempt, MARKER), False)
+        marker.write(bytearray(settings.encode()))
+        marker.close()
         return attempt
 
-    def run(self, stage: str, build, fmt: str = "text") -> str:
-        """Reuses a completed ``stage`` or writes what ``build()`` returns."""
-        done = self.completed(stage)
+    def run(self, stage: str, build, fmt: str = "text", settings: str = "") -> str:
+        """Reuses a ``stage`` completed with these settings or writes what ``build()`` returns."""
+        done = self.completed(stage, settings)
         if done is not None:
             return done
         rows = build()
-        return self.write_text(stage, rows) if fmt == "text" else self.write_parquet(stage, rows)
+        return (self.write_text if fmt == "text" else self.write_parquet)(stage, rows, settings)
 
     def completed_stages(self, prefix: str = "") -> dict[str, str]:
         """Every completed stage whose name starts with ``prefix``: name -> attempt folder."""

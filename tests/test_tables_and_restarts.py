@@ -109,3 +109,16 @@ def test_upserts_give_the_same_table_in_any_order_and_after_a_crash(spark, scrat
     last = stored.upsert_latest_ranks(spark, path, run["a"])
     assert [r["rank"] for r in spark.read.parquet(last).collect()] == [0.2]
     assert stored.latest_version(spark, path).endswith(last.rsplit("/", 1)[1])
+
+
+def test_other_settings_redo_a_stage(spark, scratch):
+    from linkgraph.__main__ import main
+
+    edges, out = os.path.join(scratch, "edges"), os.path.join(scratch, "out")
+    spark.createDataFrame([("1 2",), ("2 3",), ("3 1",), ("3 2",)], "value string").write.text(edges)
+    lines = lambda path: sorted(r.value for r in spark.read.text(path).collect())
+    two = lines(main(["rank", edges, out, "--rounds", "2"]))
+    ten = lines(main(["rank", edges, out, "--rounds", "10"]))
+    assert two != ten == lines(main(["rank", edges, os.path.join(scratch, "fresh"), "--rounds", "10"]))
+    assert lines(main(["rank", edges, out, "--rounds", "2"])) == two
+    assert batch_jobs.read_stage(spark, main(["influence", edges, out, "--hops", "1"])).count() == 3
