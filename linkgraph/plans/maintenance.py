@@ -6,13 +6,16 @@ The jobs write their tables under a fresh work folder
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.operators import ranking
 from linkgraph.operators import tables as stored
 from linkgraph.session import work_path
-from linkgraph.sources.tables import table
+from linkgraph.sources.stages import StageFolders
+from linkgraph.sources.tables import follow_rows, table
 
 ROUNDS = 5
 # The stopped ranking run that the restart job resumes.
@@ -64,57 +67,56 @@ def latest_rank_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(latest).select("id", "rank", "run_id", "round", "saved_at")
 
 
-def resume_ranking(
-    spark: SparkSession,
-    edges: DataFrame,
-    checkpoints_path: str,
-    run_id: str,
-    append_to: str,
-    rounds: int = ROUNDS,
-) -> DataFrame:
+def resume_ranking(spark: SparkSession, edges: DataFrame, checkpoints: str, run_id: str, rounds: int = ROUNDS) -> DataFrame:
     """Resumes a stopped ranking run from its last complete saved round.
 
-    Saved rounds are read from ``checkpoints_path`` and from ``append_to``
-    (rounds saved by an earlier resume). Vertices missing from that round
-    start at 1.0, saved ids that are not vertices are dropped, and every new
-    round is appended to ``append_to`` under the same ``run_id``. Returns the
-    ranks after round ``rounds``: ``id, rank``.
+    ``checkpoints`` is a table of saved rounds. Every new round is appended to it
+    under the same ``run_id``, and then marked in ``<checkpoints>-finished`` with
+    the time it was saved at. The mark tells it apart from rows that a stopped
+    run left of the same round, and holds although ids have left the graph since
+    round 1. Vertices missing from the saved round start at 1.0, and saved ids
+    that are not vertices are dropped. Returns the ranks after round ``rounds``:
+    ``id, rank``; a run that got there before appends nothing.
     """
-    checkpoints = spark.read.parquet(checkpoints_path).where(F.col("run_id") == run_id)
-    if stored.table_exists(spark, append_to):
-        checkpoints = checkpoints.unionByName(spark.read.parquet(append_to).where(F.col("run_id") == run_id))
-    last = stored.complete_rounds(checkpoints).first()
-    start_round = int(last["round"]) if last else 0
-    initial = None
-    if start_round > 0:
-        initial = stored.saved_round(checkpoints, stored.complete_rounds(checkpoints)).select("id", "rank")
+    table_rows = spark.read.parquet(checkpoints)
+    saved = table_rows.where(F.col("run_id") == run_id)
+    marks = StageFolders(spark, f"{checkpoints.rstrip('/')}-finished/{run_id}")
+    finished = {int(name.split("=", 1)[1]): folder for name, folder in marks.completed_stages("round=").items()}
+    finished = {k: folder for k, folder in finished.items() if k <= rounds}
+    if finished:
+        start = max(finished)
+        time_saved = spark.read.parquet(finished[start]).first()["saved_at"]
+        initial = saved.where((F.col("round") == start) & (F.unix_micros(F.col("saved_at").cast("timestamp")) == time_saved))
+        initial = initial.select("id", "rank")
+        if start == rounds:
+            return initial
+    else:
+        last = stored.complete_rounds(saved).first()
+        start = int(last["round"]) if last else 0
+        initial = stored.saved_round(saved, stored.complete_rounds(saved)).select("id", "rank") if start else None
 
     def save(k: int, _delta: float, state: DataFrame) -> None:
+        now = time.time_ns() // 1000
         state.select(
             F.lit(run_id).alias("run_id"),
-            F.lit(start_round + k).cast("int").alias("round"),
+            F.lit(start + k).cast("int").alias("round"),
             "id",
             "rank",
-            F.current_timestamp().alias("saved_at"),
-        ).write.mode("append").parquet(append_to)
+            F.timestamp_micros(F.lit(now)).cast(table_rows.schema["saved_at"].dataType).alias("saved_at"),
+        ).write.mode("append").parquet(checkpoints)
+        marks.write_parquet(f"round={start + k:04d}", spark.createDataFrame([(now,)], "saved_at long"))
 
-    return ranking.page_rank(
-        edges, iterations=max(rounds - start_round, 0), initial=initial, missing_rank=1.0, on_round=save
-    )
+    return ranking.page_rank(edges, iterations=max(rounds - start, 0), initial=initial, missing_rank=1.0, on_round=save)
 
 
 def resumed_run_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stopped run finished to round 5 on the current follow graph."""
-    edges = table(spark, tables_dir, "follows").select("src", "dst").where(
-        F.col("src").isNotNull() & F.col("dst").isNotNull()
-    )
-    return resume_ranking(
-        spark,
-        edges,
-        f"{tables_dir.rstrip('/')}/rank_checkpoints.parquet",
-        STOPPED_RUN,
-        work_path(spark, "resumed-rounds"),
-    )
+    """The stopped run finished to round 5 on the current follow graph.
+
+    The stored rounds are copied first, and the new ones are appended to the copy.
+    """
+    checkpoints = f"{work_path(spark, 'resumed-run')}/rank_checkpoints"
+    table(spark, tables_dir, "rank_checkpoints").write.parquet(checkpoints)
+    return resume_ranking(spark, follow_rows(spark, tables_dir), checkpoints, STOPPED_RUN)
 
 
 def run_rank_diff(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -122,3 +122,19 @@ def test_other_settings_redo_a_stage(spark, scratch):
     assert two != ten == lines(main(["rank", edges, os.path.join(scratch, "fresh"), "--rounds", "10"]))
     assert lines(main(["rank", edges, out, "--rounds", "2"])) == two
     assert batch_jobs.read_stage(spark, main(["influence", edges, out, "--hops", "1"])).count() == 3
+
+
+def test_a_finished_resume_appends_nothing(spark, scratch):
+    from linkgraph.plans.maintenance import resume_ranking
+
+    path = os.path.join(scratch, "checkpoints")
+    # Id 9 has left the graph, and round 2 was saved in part only.
+    saved = [("r", 1, 1, 1.0, T0), ("r", 1, 2, 0.5, T0), ("r", 1, 9, 0.1, T0), ("r", 2, 1, 99.0, T0)]
+    schema = "run_id string, round int, id bigint, rank double, saved_at timestamp"
+    spark.createDataFrame(saved, schema).write.parquet(path)
+    edges = spark.createDataFrame([(1, 2), (2, 1), (3, 1)], "src bigint, dst bigint")
+    ranks = lambda: sorted(tuple(r) for r in resume_ranking(spark, edges, path, "r", 3).collect())
+    first = ranks()
+    rows = spark.read.parquet(path).count()
+    assert len(first) == 3 and rows == 4 + 2 * 3
+    assert ranks() == first and spark.read.parquet(path).count() == rows
