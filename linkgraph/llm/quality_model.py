@@ -32,7 +32,7 @@ from linkgraph.sources.tables import table
 MAX_TRAINING_ROWS = 20_000
 BUCKETS, FACTORS = 1 << 16, 8
 TRAINING_STEPS, BATCH, RATE, DECAY = 300, 256, 0.05, 1e-4
-#: Share of documents that good text should reach.
+#: Texts with at least this score are predicted to be good.
 THRESHOLD = 0.7
 
 STEPS = 16
