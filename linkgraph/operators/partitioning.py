@@ -41,21 +41,22 @@ class KeyedEdges:
         self.other = "dst" if key == "src" else "src"
         self.partitions = partitions or default_partitions(spark)
         pairs = edges.select("src", "dst")
-        rows = pairs.count()
+        per_key = pairs.groupBy(F.col(key).alias("heavy_key")).agg(F.count("*").alias("key_rows"))
+        per_key = per_key.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = per_key.agg(F.sum("key_rows")).first()[0] or 0
         share = max(math.ceil(rows / self.partitions), 1)
         # Fewer than `partitions` keys can hold more than rows / partitions rows,
         # so this table stays small whatever the graph size.
         self.heavy = (
-            pairs.groupBy(F.col(key).alias("heavy_key"))
-            .agg(F.count("*").alias("key_rows"))
-            .where(F.col("key_rows") > share)
+            per_key.where(F.col("key_rows") > share)
             .select(
                 "heavy_key",
                 F.least(F.lit(self.partitions), F.ceil(F.col("key_rows") / F.lit(share))).cast("int").alias("buckets"),
             )
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        self.heavy_count = self.heavy.count()
+        self.heavy.count()
+        per_key.unpersist()
         salted = pairs.join(F.broadcast(self.heavy), F.col(key) == F.col("heavy_key"), "left").select(
             "src",
             "dst",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linkgraph.functions.text import POOL_WORD, integer_or_fail, double_or_fail
 from linkgraph.operators.neighborhood import attach_ranks, flatten_top, neighbor_offers, top_neighbor_step
+from linkgraph.operators.structure import vertices
 from linkgraph.plans import batch_jobs
 from linkgraph.session import work_path
 from linkgraph.sources.edge_text import edge_line_checks, integer_edges, string_edges
@@ -133,6 +134,26 @@ def rank_file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rank_handoff_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids for which a rank file does not fit the edge files: ``id, finding, low_rank, high_rank``.
+
+    The search ranks an account without a rank line 0.0 and says nothing, so
+    this is worth a look before it starts.
+    """
+    graph = vertices(integer_edges(lines(spark, tables_dir, "edge_lines"))).select(
+        "id", F.lit(True).alias("vertex"), F.lit(None).cast("double").alias("rank")
+    )
+    ranked = parse_rank_lines(lines(spark, tables_dir, "rank_lines")).select("id", F.lit(False).alias("vertex"), "rank")
+    both = graph.unionByName(ranked).groupBy("id")
+    per_id = both.agg(F.max("vertex").alias("vertex"), F.min("rank").alias("low_rank"), F.max("rank").alias("high_rank"))
+    finding = (
+        F.when(~F.col("vertex"), "no_vertex")
+        .when(F.col("low_rank").isNull(), "no_rank")
+        .when(F.col("low_rank") < F.col("high_rank"), "several_ranks")
+    )
+    return per_id.select("id", finding.alias("finding"), "low_rank", "high_rank").where(F.col("finding").isNotNull())
+
+
 def node_file_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Node lines whose key and nid disagree, that lack adj, or list unknown ids."""
     nodes = parse_node_lines(lines(spark, tables_dir, "node_lines"), keep_missing_adj=True)
@@ -373,12 +394,12 @@ SELECT n.id, n.rank, b.offer_id AS top_id, b.offer_rank AS top_rank, n.adj FROM
 
 
 def _neighborhood_sql(ranks_sql: str) -> str:
-    from linkgraph.plans.influence import _search_hops_sql
+    from linkgraph.plans.influence import search_hops_sql
 
     return (
         f"WITH e AS ({READ_EDGES_LONG_SQL}),\n"
         f"rr AS (SELECT id, max(rank) AS rank FROM ({ranks_sql}) GROUP BY id),\n"
-        f"{_search_hops_sql(2)}\nSELECT id, rank, top_id, top_rank FROM t2"
+        f"{search_hops_sql(2)}\nSELECT id, rank, top_id, top_rank FROM t2"
     )
 
 
@@ -386,11 +407,11 @@ NEIGHBORHOOD_JOB_SQL = _neighborhood_sql(READ_RANKS_SQL)
 
 
 def _rank_job_sql() -> str:
-    from linkgraph.plans.influence import _rank_rounds_sql
+    from linkgraph.plans.influence import rank_rounds_sql
 
     edges = f"SELECT DISTINCT t[1] AS src, t[2] AS dst FROM (SELECT {_tokens()} AS t FROM edge_lines)"
     return (
-        f"WITH {_rank_rounds_sql(edges, 5)}\n"
+        f"WITH {rank_rounds_sql(edges, 5)}\n"
         "SELECT id, rank FROM r5 UNION ALL SELECT 'dummy' AS id, (SELECT delta FROM p5) AS rank"
     )
 
@@ -401,3 +422,12 @@ INFLUENCE_JOB_SQL = _neighborhood_sql(
     f"SELECT {_integer('id')} AS id, round(rank, 6) AS rank FROM ({RANK_JOB_SQL})"
     " WHERE id <> 'dummy' AND regexp_full_match(id, '-?[0-9]+') AND TRY_CAST(id AS BIGINT) IS NOT NULL"
 )
+
+RANK_HANDOFF_AUDIT_SQL = f"""
+WITH g AS (SELECT src AS id FROM ({READ_EDGES_LONG_SQL}) UNION SELECT dst FROM ({READ_EDGES_LONG_SQL})),
+r AS (SELECT id, min(rank) AS low_rank, max(rank) AS high_rank FROM ({READ_RANKS_SQL}) GROUP BY id)
+SELECT coalesce(g.id, r.id) AS id,
+       CASE WHEN g.id IS NULL THEN 'no_vertex' WHEN r.id IS NULL THEN 'no_rank' ELSE 'several_ranks' END AS finding,
+       low_rank, high_rank
+FROM g FULL JOIN r ON r.id = g.id WHERE g.id IS NULL OR r.id IS NULL OR low_rank < high_rank
+"""

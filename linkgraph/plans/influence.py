@@ -15,7 +15,7 @@ from linkgraph.functions.text import round_half_away
 from linkgraph.operators import ranking, structure
 from linkgraph.operators.neighborhood import flatten_top, top_neighbors
 from linkgraph.operators.positions import lower_counts
-from linkgraph.session import work_path
+from linkgraph.session import checkpoint_dir, work_path
 from linkgraph.sources.tables import (
     checkpoint_ranks,
     follow_rows,
@@ -123,10 +123,20 @@ def rank_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select(F.col("z.q").alias("q"), F.col("z.rank").alias("rank"))
 
 
+def stored_edges(edge_rows: DataFrame) -> DataFrame:
+    """The distinct edges, written to the checkpoint folder for several readers."""
+    checkpoint_dir(edge_rows.sparkSession)
+    return structure.distinct_edges(edge_rows).checkpoint()
+
+
 def best_within(edge_rows: DataFrame, hops: int) -> DataFrame:
-    """Rounded five-round ranks, then the best candidate within ``hops``."""
-    ranks = rounded(ranking.page_rank(edge_rows, iterations=ROUNDS))
-    return top_neighbors(edge_rows, ranks, hops=hops)
+    """Rounded five-round ranks, then the best candidate within ``hops``.
+
+    Ranking and search both start from the distinct edges, stored once.
+    """
+    edges = stored_edges(edge_rows)
+    ranks = rounded(ranking.page_rank(edges, iterations=ROUNDS))
+    return top_neighbors(edges, ranks, hops=hops)
 
 
 def best_within_two(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,7 +156,7 @@ def order_graph_best(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def best_by_hop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best candidate after one and after two hops, side by side."""
-    edges = follow_rows(spark, tables_dir)
+    edges = stored_edges(follow_rows(spark, tables_dir))
     ranks = rounded(ranking.page_rank(edges, iterations=ROUNDS))
     seen: dict[int, DataFrame] = {}
     final = top_neighbors(edges, ranks, hops=2, on_hop=lambda k, state: seen.__setitem__(k, state))
@@ -174,7 +184,7 @@ def audience_of_influencers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def influence_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank, rank percentile, degrees and two-hop best per account, as a written table read back."""
-    edges = follow_rows(spark, tables_dir)
+    edges = stored_edges(follow_rows(spark, tables_dir))
     best = best_within(edges, SEARCH_HOPS)
     degrees = structure.vertex_degrees(edges).select("id", "in_degree", "out_degree")
     n = best.count()
@@ -197,7 +207,7 @@ def influence_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, tables as views under their names). Rounds and hops
 # are unrolled as CTEs, following the recurrence round by round; used by the
 # tests to check the Spark plans.
-def _rank_rounds_sql(edges_sql: str, rounds: int, start_sql: str | None = None, missing: str = "1.0") -> str:
+def rank_rounds_sql(edges_sql: str, rounds: int, start_sql: str | None = None, missing: str = "1.0") -> str:
     """CTEs ``e, deg, n, r0 .. r<rounds>`` ranking the edges of ``edges_sql``."""
     start = (
         "SELECT id, 1.0::DOUBLE AS rank FROM deg"
@@ -230,7 +240,7 @@ def _rank_rounds_sql(edges_sql: str, rounds: int, start_sql: str | None = None,
     return ",\n".join(parts)
 
 
-def _search_hops_sql(hops: int) -> str:
+def search_hops_sql(hops: int) -> str:
     """CTEs ``t0 .. t<hops>`` over ``e`` and ranks ``rr`` (id, rank)."""
     parts = [
         "t0 AS MATERIALIZED (SELECT v.id, coalesce(rr.rank, 0.0::DOUBLE) AS rank, NULL::BIGINT AS top_id,"
@@ -266,17 +276,17 @@ SAVED_RANKS_SQL = (
     f"SELECT id, max(rank) AS rank FROM rank_checkpoints WHERE run_id = '{SAVED_RUN}' AND round = {ROUNDS} GROUP BY id"
 )
 
-INITIAL_RANKS_SQL = f"WITH {_rank_rounds_sql(FOLLOW_EDGES_SQL, 0)} SELECT id, rank FROM r0"
+INITIAL_RANKS_SQL = f"WITH {rank_rounds_sql(FOLLOW_EDGES_SQL, 0)} SELECT id, rank FROM r0"
 
-PAGE_RANK_SQL = f"WITH {_rank_rounds_sql(FOLLOW_EDGES_SQL, ROUNDS)} SELECT id, rank FROM r{ROUNDS}"
+PAGE_RANK_SQL = f"WITH {rank_rounds_sql(FOLLOW_EDGES_SQL, ROUNDS)} SELECT id, rank FROM r{ROUNDS}"
 
-PART_SUPPLIER_PAGE_RANK_SQL = f"WITH {_rank_rounds_sql(PART_SUPPLIER_EDGES_SQL, ROUNDS)} SELECT id, rank FROM r{ROUNDS}"
+PART_SUPPLIER_PAGE_RANK_SQL = f"WITH {rank_rounds_sql(PART_SUPPLIER_EDGES_SQL, ROUNDS)} SELECT id, rank FROM r{ROUNDS}"
 
 PAGE_RANK_STEP_SQL = (
-    f"WITH {_rank_rounds_sql(FOLLOW_EDGES_SQL, 1, start_sql=SAVED_RANKS_SQL, missing='0.0')} SELECT id, rank FROM r1"
+    f"WITH {rank_rounds_sql(FOLLOW_EDGES_SQL, 1, start_sql=SAVED_RANKS_SQL, missing='0.0')} SELECT id, rank FROM r1"
 )
 
-RANK_MASS_BY_ROUND_SQL = f"WITH {_rank_rounds_sql(FOLLOW_EDGES_SQL, ROUNDS)} " + " UNION ALL ".join(
+RANK_MASS_BY_ROUND_SQL = f"WITH {rank_rounds_sql(FOLLOW_EDGES_SQL, ROUNDS)} " + " UNION ALL ".join(
     f"SELECT {k}::INTEGER AS round, (SELECT delta FROM p{k}) AS delta, (SELECT sum(rank) FROM r{k}) AS total"
     for k in range(1, ROUNDS + 1)
 )
@@ -299,7 +309,7 @@ FROM dead LEFT JOIN r ON r.id = dead.id
 """
 
 TOP_RANKED_ACCOUNTS_SQL = f"""
-WITH {_rank_rounds_sql(FOLLOW_EDGES_SQL, ROUNDS)}
+WITH {rank_rounds_sql(FOLLOW_EDGES_SQL, ROUNDS)}
 SELECT CAST(row_number() OVER (ORDER BY round(rank, 6) DESC, id) AS INTEGER) AS position, id, round(rank, 6) AS rank
 FROM r{ROUNDS} ORDER BY position LIMIT 100
 """
@@ -307,9 +317,9 @@ FROM r{ROUNDS} ORDER BY position LIMIT 100
 
 def _best_within_sql(edges_sql: str, hops: int, select: str) -> str:
     return (
-        f"WITH {_rank_rounds_sql(edges_sql, ROUNDS)},\n"
+        f"WITH {rank_rounds_sql(edges_sql, ROUNDS)},\n"
         f"rr AS (SELECT id, round(rank, 6) AS rank FROM r{ROUNDS}),\n"
-        f"{_search_hops_sql(hops)}\n{select}"
+        f"{search_hops_sql(hops)}\n{select}"
     )
 
 

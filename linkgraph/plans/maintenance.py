@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from linkgraph.operators import ranking
 from linkgraph.operators import tables as stored
-from linkgraph.session import work_path
+from linkgraph.plans.influence import FOLLOW_EDGES_SQL, best_within, rank_rounds_sql, search_hops_sql
+from linkgraph.session import checkpoint_dir, work_path
 from linkgraph.sources.stages import StageFolders
 from linkgraph.sources.tables import follow_rows, table
 
@@ -57,6 +58,68 @@ def rank_merged_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.page_rank(edges, iterations=ROUNDS)
 
 
+def merge_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts whose best account within two links would change if the uploads were merged.
+
+    Returns ``id, old_top_id, old_top_rank, new_top_id, new_top_rank``. Nothing
+    is merged: both searches run on edges of their own.
+    """
+    old_edges = follow_rows(spark, tables_dir)
+    new_edges = old_edges.unionByName(stored.valid_upload_edges(uploads(spark, tables_dir)).select("src", "dst"))
+
+    def top(edges: DataFrame, name: str) -> DataFrame:
+        best = best_within(edges, 2)
+        return best.select("id", F.col("top_id").alias(f"{name}_top_id"), F.col("top_rank").alias(f"{name}_top_rank"))
+
+    both = top(new_edges, "new").join(top(old_edges, "old"), "id", "left")
+    changed = both.where(~F.col("old_top_id").eqNullSafe(F.col("new_top_id")))
+    return changed.select("id", "old_top_id", "old_top_rank", "new_top_id", "new_top_rank")
+
+
+HISTORY_SCHEMA = "week_start date, id bigint, rank double, previous_rank double"
+
+
+def update_rank_history(rows: DataFrame, path: str) -> DataFrame:
+    """Brings the table of weekly ranks at ``path`` up to date and reads it.
+
+    ``rows`` are ``src, dst, seen_at`` without nulls. A week (from Monday, UTC)
+    with any row is ranked over all edges seen before its end. A week whose
+    edges are the same as when it was written is not ranked again; one that
+    has got more edges since is written anew, and the old version is no longer read.
+    """
+    spark = rows.sparkSession
+    checkpoint_dir(spark)
+    days = F.floor(F.unix_micros(F.col("seen_at").cast("timestamp")) / 86_400_000_000)
+    monday = F.date_from_unix_date((F.floor((days + 3) / 7) * 7 - 3).cast("int"))
+    dated = rows.select("src", "dst", monday.alias("week"))
+    edges = dated.groupBy("src", "dst").agg(F.min("week").alias("week")).checkpoint()
+    weeks = [row["week"] for row in dated.select("week").distinct().orderBy("week").collect()]
+    folders, previous = [], None
+    history = StageFolders(spark, path)
+    for week in weeks:
+        seen = edges.where(F.col("week") <= F.lit(week)).select("src", "dst")
+        content = seen.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        # The week before is part of the settings because its ranks are copied.
+        settings = f"edges={content[0]} hash={content[1]} after={folders[-1].rsplit('/', 1)[-1] if folders else None}"
+
+        def ranked(seen: DataFrame = seen, before: DataFrame | None = previous, week=week) -> DataFrame:
+            ranks = ranking.page_rank(seen, iterations=ROUNDS)
+            if before is None:
+                ranks = ranks.withColumn("previous_rank", F.lit(None).cast("double"))
+            else:
+                ranks = ranks.join(before.select("id", F.col("rank").alias("previous_rank")), "id", "left")
+            return ranks.select(F.lit(week).alias("week_start"), "id", "rank", "previous_rank")
+
+        folders.append(history.run(f"week={week}", ranked, fmt="parquet", settings=settings))
+        previous = spark.read.schema(HISTORY_SCHEMA).parquet(folders[-1])
+    return spark.read.schema(HISTORY_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], HISTORY_SCHEMA)
+
+
+def weekly_rank_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranks of the growing follow graph week by week: ``week_start, id, rank, previous_rank``."""
+    return update_rank_history(follow_edge_rows(spark, tables_dir).dropna(), work_path(spark, "rank-history"))
+
+
 def latest_rank_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's last complete saved ranks upserted into a latest-rank table (applied twice)."""
     checkpoints = table(spark, tables_dir, "rank_checkpoints")
@@ -181,8 +244,6 @@ SELECT coalesce(o.id, n.id) AS id, old_rank, new_rank, new_rank - old_rank AS ch
 
 
 def _restart_sql() -> str:
-    from linkgraph.plans.influence import FOLLOW_EDGES_SQL, _rank_rounds_sql
-
     start_round = f"(SELECT coalesce(max(round), 0) FROM ({_COMPLETE_ROUNDS}) WHERE run_id = '{STOPPED_RUN}')"
     saved = (
         f"SELECT id, max(rank) AS rank FROM rank_checkpoints WHERE run_id = '{STOPPED_RUN}'"
@@ -191,17 +252,24 @@ def _restart_sql() -> str:
     choose = " UNION ALL ".join(
         f"SELECT id, rank FROM r{k} WHERE {ROUNDS} - {start_round} = {k}" for k in range(0, ROUNDS + 1)
     )
-    return f"WITH {_rank_rounds_sql(FOLLOW_EDGES_SQL, ROUNDS, start_sql=saved, missing='1.0')}\n{choose}"
+    return f"WITH {rank_rounds_sql(FOLLOW_EDGES_SQL, ROUNDS, start_sql=saved, missing='1.0')}\n{choose}"
 
 
 PAGE_RANK_RESTART_SQL = _restart_sql()
 
 
 def _after_merge_sql() -> str:
-    from linkgraph.plans.influence import FOLLOW_EDGES_SQL, _rank_rounds_sql
-
     edges = f"{FOLLOW_EDGES_SQL} UNION SELECT src, dst FROM ({_VALID_UPLOADS})"
-    return f"WITH {_rank_rounds_sql(edges, ROUNDS)} SELECT id, rank FROM r{ROUNDS}"
+    return f"WITH {rank_rounds_sql(edges, ROUNDS)} SELECT id, rank FROM r{ROUNDS}"
 
 
 RANK_AFTER_MERGE_SQL = _after_merge_sql()
+
+MERGE_IMPACT_REPORT_SQL = f"""
+WITH o AS (WITH {rank_rounds_sql(FOLLOW_EDGES_SQL, ROUNDS)}, rr AS (SELECT id, round(rank, 6) AS rank FROM r{ROUNDS}),
+           {search_hops_sql(2)} SELECT * FROM t2),
+n AS (WITH {rank_rounds_sql(f"{FOLLOW_EDGES_SQL} UNION SELECT src, dst FROM ({_VALID_UPLOADS})", ROUNDS)},
+      rr AS (SELECT id, round(rank, 6) AS rank FROM r{ROUNDS}), {search_hops_sql(2)} SELECT * FROM t2)
+SELECT n.id, o.top_id AS old_top_id, o.top_rank AS old_top_rank, n.top_id AS new_top_id, n.top_rank AS new_top_rank
+FROM n LEFT JOIN o ON o.id = n.id WHERE o.top_id IS DISTINCT FROM n.top_id
+"""
