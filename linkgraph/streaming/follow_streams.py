@@ -33,6 +33,8 @@ FOLLOW_SCHEMA = "src bigint, dst bigint, followed_at timestamp, logged_at timest
 UPLOAD_SCHEMA = "path string, line_no bigint, value string, uploaded_at timestamp"
 # Hourly windows close this long after their end.
 LATENESS = "2 hours"
+# The batch that closes the hours still open when the input has ended.
+LAST_BATCH = 10**12 - 1
 
 
 class BatchTable:
@@ -168,14 +170,21 @@ def _counted_rows(rows: DataFrame) -> DataFrame:
 
 
 def _close_hours(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int, summary: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    checkpoint: str,
+    files_per_batch: int,
+    input_ended: bool,
+    summary: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Writes the summary of each hour once a later arrival passes its closing time.
 
     The clock is the latest ``logged_at``, so a follow time in the future keeps
     its own hour open and closes no other. If files land out of order and a
     counted row reaches an hour after it was written, the hour is written
-    again, and readers take the newest summary.
+    again, and readers take the newest summary. With ``input_ended`` nothing
+    can follow what has landed, so the hours still open are written as well.
     """
     sink, counted, clock = (BatchTable(spark, f"{table}{x}") for x in ("", "/counted", "/clock"))
 
@@ -186,20 +195,30 @@ def _close_hours(
         was, now = times.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("now"))), F.max("now")).first()
         rows = counted.read(COUNTED_ROWS, before=batch_id + 1).where(F.col("closes") < F.lit(now))
         due = rows.where((F.col("batch_id") == batch_id) | (F.col("closes") >= F.lit(was))).select("window_start").distinct()
-        rows = rows.join(due, "window_start", "left_semi").select("src", "dst", "followed_at", "logged_at", "window_start")
-        sink.write(batch_id, summary(rows.distinct()))
+        sink.write(batch_id, summary(once(rows.join(due, "window_start", "left_semi"))))
+
+    def once(rows: DataFrame) -> DataFrame:
+        return rows.select("src", "dst", "followed_at", "logged_at", "window_start").distinct()
 
     run_available(follow_stream(spark, landing, files_per_batch), checkpoint, handle, mode="append")
+    if input_ended:
+        now = clock.read("now bigint").agg(F.max("now")).first()[0]
+        sink.write(LAST_BATCH, summary(once(counted.read(COUNTED_ROWS).where(F.col("closes") >= F.lit(now)))))
+
 
+def stream_hourly_follows(
+    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1, input_ended: bool = False
+) -> None:
+    """Counts follows and distinct followers per hour, writing each hour once it closes.
 
-def stream_hourly_follows(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1) -> None:
-    """Counts follows and distinct followers per hour, writing each hour once it closes."""
+    Pass ``input_ended`` with the last files to close the hours still open.
+    """
 
     def follows(rows: DataFrame) -> DataFrame:
         by_source = rows.groupBy("window_start", "src").agg(F.count("*").alias("n"))
         return by_source.groupBy("window_start").agg(F.sum("n").alias("follows"), F.count("*").alias("followers"))
 
-    _close_hours(spark, landing, table, checkpoint, files_per_batch, follows)
+    _close_hours(spark, landing, table, checkpoint, files_per_batch, input_ended, follows)
 
 
 def read_hourly_follows(spark: SparkSession, table: str) -> DataFrame:
@@ -207,15 +226,24 @@ def read_hourly_follows(spark: SparkSession, table: str) -> DataFrame:
 
 
 def stream_follower_bursts(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, threshold: int = 100, files_per_batch: int = 1
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    checkpoint: str,
+    threshold: int = 100,
+    files_per_batch: int = 1,
+    input_ended: bool = False,
 ) -> None:
-    """Flags accounts gaining ``threshold`` or more follows in one hour, once the hour closes."""
+    """Flags accounts gaining ``threshold`` or more follows in one hour, once the hour closes.
+
+    Pass ``input_ended`` with the last files to close the hours still open.
+    """
 
     def bursts(rows: DataFrame) -> DataFrame:
         counts = rows.groupBy("dst", "window_start").agg(F.count("*").alias("follows"))
         return counts.where(F.col("follows") >= threshold)
 
-    _close_hours(spark, landing, table, checkpoint, files_per_batch, bursts)
+    _close_hours(spark, landing, table, checkpoint, files_per_batch, input_ended, bursts)
 
 
 def read_follower_bursts(spark: SparkSession, table: str) -> DataFrame:

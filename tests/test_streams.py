@@ -98,3 +98,14 @@ def test_a_follow_time_in_the_future_closes_no_other_hour(spark, scratch):
     fs.stream_hourly_follows(spark, landing, table, ckpt, files_per_batch=5)
     got = sorted(tuple(r) for r in fs.read_hourly_follows(spark, table).collect())
     assert got == [(T0, 2, 2), (at(year), 1, 1)]
+
+
+def test_the_end_of_the_input_closes_the_hours_still_open(spark, scratch):
+    landing, table, ckpt = (os.path.join(scratch, x) for x in ("landing", "table", "ckpt"))
+    land(spark, landing, [(1, 9, at(5), at(6)), (2, 9, at(65), at(66)), (2, 9, at(65), at(66))])
+    fs.stream_hourly_follows(spark, landing, table, ckpt)
+    land(spark, landing, [(3, 9, at(6), at(60 * 3 + 1))])  # too late for its hour, which it closes
+    for _ in range(2):
+        fs.stream_hourly_follows(spark, landing, table, ckpt, input_ended=True)
+    got = sorted(tuple(r) for r in fs.read_hourly_follows(spark, table).collect())
+    assert got == [(T0, 1, 1), (at(60), 1, 1)]
