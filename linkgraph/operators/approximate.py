@@ -8,9 +8,14 @@ so no step ever deduplicates the full edge set.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkgraph.operators.partitioning import KeyedEdges
+from linkgraph.operators.positions import running_before
 from linkgraph.session import checkpoint_dir
 
 # Relative standard error of the distinct counts; 1% keeps the 5% and 10%
@@ -20,6 +25,8 @@ RSD = 0.01
 REACH_LG_K = 13
 # Walk steps between folds of the visit weights into per-vertex totals.
 FOLD_STEPS = 10
+# Walkers of a vertex that are listed at a time.
+WALKER_BLOCK = 4096
 
 
 def approx_vertex_count(edges: DataFrame) -> DataFrame:
@@ -72,8 +79,6 @@ def approx_two_hop_reach(edges: DataFrame, lg_k: int = REACH_LG_K) -> DataFrame:
     unions are merged map-side before the shuffle. Returns ``id,
     reach_estimate``.
     """
-    from linkgraph.operators.partitioning import KeyedEdges
-
     checkpoint_dir(edges.sparkSession)
     rows = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst")
     keyed = KeyedEdges(rows, "dst")
@@ -101,11 +106,15 @@ def _uniform(*cols) -> "F.Column":
     return F.pmod(F.xxhash64(*cols), F.lit(1 << 31)).cast("double") / float(1 << 31)
 
 
+def _uniform_pick(size: str, *cols) -> "F.Column":
+    """A deterministic number from 0 to ``size - 1``."""
+    return F.floor(_uniform(*cols) * F.col(size)).cast("bigint")
+
+
 def approx_page_rank(
     edges: DataFrame,
     walks_per_vertex: int = 16,
     seed: int = 1,
-    bucket_size: int = 1024,
     reset_probability: float = 0.15,
     partitions: int | None = None,
 ) -> DataFrame:
@@ -120,127 +129,69 @@ def approx_page_rank(
     uniformly; both are estimated by walkers that stop with probability 0.15
     per step and at dead ends, and c follows from them in closed form.
 
-    A walker at u picks one of u's out-edges: u's edges are split into
-    ``ceil(outdeg / bucket_size)`` hash buckets, the walker picks a bucket
-    and then a member uniformly and its weight is multiplied by
-    ``buckets x bucket size / outdeg``, which keeps the estimate unbiased
-    while no group ever holds more than about ``bucket_size`` edges. Walkers
-    are checkpointed every step, visits are folded into per-vertex totals
-    every few steps, and the walk ends when no walker is left. Returns
-    ``id, rank``.
+    All walkers of a kind weigh the same, so a vertex keeps only how many are
+    there. Its out-edges are numbered. Each walker draws a number, equal draws
+    are counted before any shuffle, and each count meets a single edge. A
+    vertex where most walkers meet thus costs one row per out-edge and task.
+    The walk ends when no walker is left. Returns ``id, rank``.
     """
     spark = edges.sparkSession
-    from pyspark import StorageLevel
-
     checkpoint_dir(spark)
-    continue_probability = 1.0 - reset_probability
-    e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst").distinct()
-    outs = e.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("deg"))
-    ins = e.select(F.col("dst").alias("id")).distinct().select("id", F.lit(True).alias("has_in"))
-    vertex = (
-        outs.join(ins, "id", "full")
-        .select(
-            "id",
-            F.coalesce("deg", F.lit(0)).alias("deg"),
-            F.coalesce("has_in", F.lit(False)).alias("has_in"),
-        )
-        .withColumn("buckets", F.greatest(F.lit(1), F.ceil(F.col("deg") / F.lit(bucket_size))).cast("int"))
-        .checkpoint()
+    go_on = 1.0 - reset_probability
+    rows = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    by_target = KeyedEdges(rows, "dst", partitions)
+    outs = by_target.edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("deg"))
+    ins = by_target.edges.groupBy(F.col("dst").alias("id")).agg(F.lit(walks_per_vertex).alias("x"))
+    vertex = outs.join(ins, "id", "full").select(
+        "id",
+        F.coalesce("deg", F.lit(0)).alias("deg"),
+        F.coalesce("x", F.lit(0)).cast("bigint").alias("x"),
+        F.lit(walks_per_vertex).cast("bigint").alias("y"),
     )
-    n = vertex.count()
+    vertex = vertex.checkpoint()
+    n, dead = vertex.agg(F.count("*"), F.count(F.when(F.col("deg") == 0, 1))).first()
     if n == 0:
+        by_target.release()
         return spark.createDataFrame([], "id bigint, rank double")
-    dead = vertex.where(F.col("deg") == 0).limit(1).count() > 0
-    # Out-edges grouped in hash buckets; each member carries what a walker
-    # arriving there needs, so a step is a single join.
-    target = vertex.select(F.col("id").alias("dst"), F.col("deg").alias("next_deg"), F.col("buckets").alias("next_buckets"))
-    source = vertex.select(F.col("id").alias("src"), "buckets")
-    members = (
-        e.join(source, "src")
-        .join(target, "dst")
-        .withColumn("bucket", F.pmod(F.xxhash64("dst", F.lit(seed)), F.col("buckets")).cast("int"))
-        .groupBy(F.col("src").alias("at"), "bucket")
-        .agg(F.collect_list(F.struct(F.col("dst").alias("id"), "next_deg", "next_buckets")).alias("members"))
+    numbered = running_before(by_target.join(vertex.select("id", "deg")), ["src"], [F.col("dst")], "pick")
+    steps = (
+        numbered.select(F.col("src").alias("at"), "pick", F.col("dst").alias("id"), "deg")
+        .repartition(by_target.partitions, "at", "pick")
+        .sortWithinPartitions("at", "pick")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    starts = vertex.select(
-        "id",
-        "deg",
-        "buckets",
-        F.explode(
-            F.array(
-                F.struct(F.lit("x").alias("family"), F.when(F.col("has_in"), F.lit(reset_probability)).alias("mass")),
-                F.struct(F.lit("y").alias("family"), F.lit(1.0 / n).alias("mass")),
-            )
-        ).alias("f"),
-    ).where(F.col("f.mass").isNotNull())
-    walkers = starts.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(walks_per_vertex)))).select(
-        F.xxhash64("id", "f.family", "k", F.lit(seed)).alias("walk"),
-        F.col("id").alias("at"),
-        "deg",
-        "buckets",
-        (F.col("f.mass") / F.lit(float(walks_per_vertex))).alias("weight"),
-        F.col("f.family").alias("family"),
-    )
-    walkers = walkers.checkpoint()
 
     def fold(parts: list[DataFrame]) -> DataFrame:
-        """Visit weight per vertex and family, summed over the given parts."""
-        union = parts[0]
-        for more in parts[1:]:
-            union = union.unionByName(more)
-        return union.groupBy("at", "family").agg(F.sum("weight").alias("weight")).checkpoint()
-
-    # Visits are folded into a per-vertex total every FOLD_STEPS steps, so the
-    # stored walk data stays bounded by the vertex count plus a few steps of
-    # walkers, however long the walks run.
-    pending = [walkers.select("at", "family", "weight")]
-    total: DataFrame | None = None
-    step = 0
-    while True:
+        """Visits per vertex, summed over the given parts."""
+        visits = reduce(DataFrame.unionByName, [part.select("id", "x", "y") for part in parts])
+        return visits.groupBy("id").agg(F.sum("x").alias("x"), F.sum("y").alias("y")).checkpoint()
+
+    # Visits are folded into a total per vertex every FOLD_STEPS steps, so what
+    # is stored stays bounded however long the walks run.
+    here, visits, step = vertex, [vertex], 0
+    while not here.isEmpty():
         step += 1
-        moving = walkers.where(
-            (F.col("deg") > 0) & (_uniform("walk", F.lit(step), F.lit(seed), F.lit(1)) < continue_probability)
-        ).withColumn("bucket", F.floor(_uniform("walk", F.lit(step), F.lit(seed), F.lit(2)) * F.col("buckets")).cast("int"))
-        picked = moving.join(members, ["at", "bucket"]).withColumn(
-            "pick",
-            F.element_at(
-                "members",
-                (F.floor(_uniform("walk", F.lit(step), F.lit(seed), F.lit(3)) * F.size("members")) + 1).cast("int"),
-            ),
-        )
-        walkers = picked.select(
-            "walk",
-            F.col("pick.id").alias("at"),
-            F.col("pick.next_deg").alias("deg"),
-            F.col("pick.next_buckets").alias("buckets"),
-            (F.col("weight") * F.col("buckets") * F.size("members") / F.col("deg")).alias("weight"),
-            "family",
-        ).checkpoint()
-        finished = walkers.isEmpty()
-        if not finished:
-            pending.append(walkers.select("at", "family", "weight"))
-        if finished or len(pending) >= FOLD_STEPS:
-            total = fold(pending + ([total] if total is not None else []))
-            pending = []
-        if finished:
-            break
-    members.unpersist()
-    mass = (
-        total.groupBy(F.col("at").alias("id"))
-        .agg(
-            F.sum(F.when(F.col("family") == "x", F.col("weight")).otherwise(0.0)).alias("x"),
-            F.sum(F.when(F.col("family") == "y", F.col("weight")).otherwise(0.0)).alias("y"),
-        )
-        .checkpoint()
-    )
-    c = 0.0
+        kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("n")) for kind in "xy"])
+        groups = here.where(F.col("deg") > 0).select(F.col("id").alias("at"), "deg", F.inline(kinds)).where(F.col("n") > 0)
+        # Two sequences, so that no array holds all walkers of a vertex.
+        blocks = groups.withColumn("first", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1, F.lit(WALKER_BLOCK).cast("bigint"))))
+        last = F.least(F.col("n"), F.col("first") + WALKER_BLOCK) - 1
+        walkers = blocks.withColumn("walker", F.explode(F.sequence(F.col("first"), last)))
+        draw = ["at", "kind", "walker", F.lit(step), F.lit(seed)]
+        moving = walkers.where(_uniform(*draw, F.lit(1)) < go_on).withColumn("pick", _uniform_pick("deg", *draw, F.lit(2)))
+        picked = moving.groupBy("at", "pick").agg(*[F.count(F.when(F.col("kind") == kind, 1)).alias(kind) for kind in "xy"])
+        arrived = picked.join(steps, ["at", "pick"]).groupBy("id")
+        here = arrived.agg(F.max("deg").alias("deg"), F.sum("x").alias("x"), F.sum("y").alias("y")).checkpoint()
+        visits.append(here)
+        if len(visits) > FOLD_STEPS:
+            visits = [fold(visits)]
+    steps.unpersist()
+    by_target.release()
+    x = F.col("x") * (reset_probability / walks_per_vertex)
+    y = F.col("y") / float(n * walks_per_vertex)
+    mass = fold(visits).select("id", x.alias("x"), y.alias("y"))
+    pool = 0.0
     if dead:
-        sums = mass.join(vertex.where(F.col("deg") == 0).select("id"), "id").agg(
-            F.sum("x").alias("x"), F.sum("y").alias("y")
-        ).first()
-        dead_x, dead_y = float(sums["x"] or 0.0), float(sums["y"] or 0.0)
-        c = (reset_probability + continue_probability * dead_x) / (1.0 - continue_probability * dead_y)
-    return vertex.select("id").join(mass, "id", "left").select(
-        "id", (F.coalesce("x", F.lit(0.0)) + F.lit(c) * F.coalesce("y", F.lit(0.0))).alias("rank")
-    )
+        ends = mass.join(vertex.where(F.col("deg") == 0), "id", "left_semi").agg(F.sum("x"), F.sum("y")).first()
+        pool = (reset_probability + go_on * ends[0]) / (1.0 - go_on * ends[1])
+    return mass.select("id", (F.col("x") + F.lit(pool) * F.col("y")).alias("rank"))
