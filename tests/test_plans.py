@@ -9,6 +9,7 @@ import pytest
 from linkgraph.operators import ranking
 from linkgraph.operators.partitioning import KeyedEdges
 from linkgraph.plans import follow_graph, influence
+from linkgraph.sources.tables import order_edge_rows
 
 
 def plan_text(df) -> str:
@@ -70,3 +71,10 @@ def test_plan_size_does_not_grow_with_rounds(spark):
 def test_no_python_udf(spark, data_root, report):
     text = plan_text(report(spark, os.path.join(data_root, "sf0.001")))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "PythonUDF" not in text
+
+
+def test_ranking_and_search_share_the_joined_edges(spark, data_root):
+    rows = order_edge_rows(spark, os.path.join(data_root, "sf0.001"))
+    assert "Join" in plan_text(rows)
+    text = plan_text(influence.stored_edges(rows))
+    assert "Join" not in text and "FileScan" not in text
