@@ -71,18 +71,22 @@ class WordIds(dict):
         self.split_word = self.tokenizer.model.tokenize
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        end = word[-1:] if len(word) > 1 and word[-1:] in b".," else b""
-        letters = text[:-1] if end else text
-        if letters.isalpha() and letters == letters.lower() and is_normalized("NFC", letters):
-            # Normalising and splitting leave such a word as it is.
-            if end:
-                ids = self[word[:-1]] + self[end]
-            else:
-                shown = text if word.isascii() else text.translate(self.letters)
-                ids = array("I", [t.id for t in self.split_word(shown)]).tobytes()
+        end = word[-1:] if len(word) > 1 and word.endswith((b".", b",")) else b""
+        letters = word[:-1] if end else word
+        if not letters.isalpha():  # not plain ASCII letters
+            text = letters.decode()
+            if not (text.isalpha() and text == text.lower() and is_normalized("NFC", text)):
+                letters = b""
+        elif not letters.islower():
+            letters = b""
+        # Normalising and splitting leave a word of small letters as it is.
+        if not letters:
+            ids = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+        elif end:
+            ids = self[letters] + self[end]
         else:
-            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            shown = word.decode() if word.isascii() else text.translate(self.letters)
+            ids = array("I", [t.id for t in self.split_word(shown)]).tobytes()
         if len(word) <= LONGEST_KEPT:
             self[word] = ids
         return ids
