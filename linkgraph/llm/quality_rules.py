@@ -1,10 +1,16 @@
 """Quality rules: repetition inside a document, and lines that a host repeats.
 
 Menus, notices and licence lines recur over a host's documents. Every
-normalised line is counted in the distinct texts of its host, lines above both
-limits are removed, and documents that lose most of their characters this way
-are rejected. Copies of one text count once, so a text is not boilerplate
-because it was crawled often.
+normalised line is counted in the distinct texts of its host, recurring lines
+are removed, and documents that lose most of their characters this way are
+rejected. Copies of one text count once, so a text is not boilerplate because it
+was crawled often.
+
+A line recurs if most texts of its host hold it, or if it is above both a count
+and a share of them. One limit is enough for a line that is too long to be an
+everyday phrase, so a notice goes from large and small hosts alike, unless the
+texts that hold it are about equally long: these are near copies of one text,
+and what they share is their content. Two texts alone show no recurring line.
 
 Two base rules reject a document on its own: fewer than 50 words, or more than
 half of its words in three-word windows that occur again.
@@ -30,6 +36,14 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: A line is removed if more than this many texts of its host hold it, and more than this share of them.
 MAX_TEXTS, MAX_SHARE = 20, 0.05
+#: A line of this many characters is removed if it is above one of the two limits.
+LONG_LINE = 30
+#: A line is removed if more than this share of its host's texts hold it, however few they are.
+MOST_TEXTS = 0.5
+#: Fewer texts than this do not make a line a recurring one.
+MIN_TEXTS = 3
+#: Texts are near copies if the upper quartile of their sizes is at most this many times the lower one.
+COPY_SPREAD = 1.1
 #: A document is rejected if removed lines held more than this share of its characters.
 MAX_REMOVED = 0.5
 
@@ -95,26 +109,45 @@ def _host() -> Column:
     return F.coalesce("source", F.lit(""))
 
 
+def recurring_lines(lines: DataFrame) -> DataFrame:
+    """``host, line`` of the lines to remove, from ``host, text_hash, text_bytes, line, chars``."""
+    hosts = lines.groupBy("host").agg(F.count_distinct("text_hash").alias("host_texts"))
+    many, share = F.col("texts") > MAX_TEXTS, F.col("texts") / F.col("host_texts")
+    certain = (share > MOST_TEXTS) | (many & (share > MAX_SHARE))
+    likely = (F.col("chars") >= LONG_LINE) & (many | (share > MAX_SHARE))
+    found = stored(
+        lines.groupBy("host", "line")
+        .agg(F.count_distinct("text_hash").alias("texts"), F.min("chars").alias("chars"))
+        .where(F.col("texts") >= MIN_TEXTS)
+        .join(hosts, "host")
+        .where(certain | likely)
+        .select("host", "line", certain.alias("certain")),
+        "repeated-host-lines",
+    )
+    varied = (
+        lines.join(found.where("not certain"), ["host", "line"])
+        .select("host", "line", "text_hash", "text_bytes")
+        .distinct()
+        .groupBy("host", "line")
+        .agg(F.percentile("text_bytes", [0.25, 0.75]).alias("sizes"))
+        .where(F.col("sizes")[1] > COPY_SPREAD * F.col("sizes")[0])
+    )
+    return stored(found.where("certain").select("host", "line").unionByName(varied.select("host", "line")), "recurring-host-lines")
+
+
 def repeated_line_losses(documents: DataFrame) -> DataFrame:
     """``host, text_hash, removed_share, removed`` of each text with a removed line.
 
     ``removed`` lists the hashes of the lines that go.
     """
+    text = [_host().alias("host"), F.xxhash64("text").alias("text_hash"), F.octet_length("text").alias("text_bytes")]
     lines = stored(
-        documents.select(_host().alias("host"), F.xxhash64("text").alias("text_hash"), F.explode(F.split("text", "\n")).alias("line"))
+        documents.select(*text, F.explode(F.split("text", "\n")).alias("line"))
         .where(F.trim(F.col("line")) != "")
-        .select("host", "text_hash", _line_hash(F.col("line")).alias("line"), F.char_length("line").alias("chars")),
+        .select("host", "text_hash", "text_bytes", _line_hash(F.col("line")).alias("line"), F.char_length("line").alias("chars")),
         "host-lines",
     )
-    hosts = lines.groupBy("host").agg(F.count_distinct("text_hash").alias("host_texts"))
-    common = (
-        lines.groupBy("host", "line")
-        .agg(F.count_distinct("text_hash").alias("texts"))
-        .where(F.col("texts") > MAX_TEXTS)
-        .join(hosts, "host")
-        .where(F.col("texts") > MAX_SHARE * F.col("host_texts"))
-        .select("host", "line", F.lit(True).alias("common"))
-    )
+    common = recurring_lines(lines).withColumn("common", F.lit(True))
     return (
         lines.join(common, ["host", "line"], "left")
         .groupBy("host", "text_hash")

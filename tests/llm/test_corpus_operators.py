@@ -114,6 +114,21 @@ def test_documents_of_recurring_lines_are_rejected(spark):
     assert all(menu not in text for text in kept.values())
 
 
+def test_recurring_lines_go_from_small_and_large_hosts(spark):
+    notice, short = "all rights to this page are reserved by its owner", "see also"
+    own = lambda host, i: " ".join(f"{host}{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(60 + i % 50))
+    made = [("small", i, f"{own('s', i)}\n{notice}") for i in range(6)]
+    # On the large host 25 of 600 texts hold both lines, and 25 more are near copies of one text.
+    made += [("large", i, own("l", i) + (f"\n{notice}\n{short}" if i < 25 else "")) for i in range(575)]
+    made += [("large", i, f"{own('copied', 0)}\nversion {chr(97 + i - 575)}") for i in range(575, 600)]
+    frame = spark.createDataFrame([(i, text, None, host, 0) for host, i, text in made], DOCUMENTS)
+    kept = {(x.source, x.doc_id): x.text for x in quality_rules.filter_documents(frame).collect()}
+    assert len(kept) == len(made)
+    assert not any(notice in text for text in kept.values())
+    assert sum(short in text for text in kept.values()) == 25
+    assert all(kept["large", i].startswith(own("copied", 0)) for i in range(575, 600))
+
+
 def test_questions_with_other_names_and_numbers_are_found(spark):
     question = "old Tom Miller had 12 green pears and then Tom ate 12 pears."
     items = spark.createDataFrame([(5, question), (6, None), (None, "x")], "item_id long, text string")
