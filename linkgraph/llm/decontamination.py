@@ -9,7 +9,9 @@ in the benchmark hold equal values in the document ("Ann had 3 pears, Ann ate
 A capital letter marks a name only inside a sentence. The first word of a
 sentence may be either, so windows are compared in two readings, with first
 words as words and as names. Windows with under eight plain words say too
-little as templates and must match word by word, as a third reading does.
+little as templates, so they are widened until they hold eight, or to the whole
+item. A third reading compares word by word; items with under three plain words
+are only found this way, as their templates would fit almost any text.
 
 The benchmark's windows are handed to the tasks in blocks of bounded size. One
 block holds some 50,000 questions; further blocks take further passes.
@@ -22,7 +24,6 @@ smallest item id is named; items without an id are not searched for.
 from __future__ import annotations
 
 import re
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,9 @@ from linkgraph.sources.tables import table
 
 WINDOW_WORDS = 13
 MIN_PLAIN_WORDS = 8
-#: Benchmark windows in one block, about 60 MB in each Python worker.
+#: Plain words that a whole item needs to be compared as a template.
+MIN_ITEM_PLAIN_WORDS = 3
+#: Benchmark windows in one block, which each Python worker holds.
 BLOCK_WINDOWS = 2_000_000
 
 NUMBER_WORDS = set("zero one two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty hundred thousand million".split())
@@ -111,13 +114,26 @@ def readings(text: str) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]
 
 # --- benchmark --------------------------------------------------------------
 
-WINDOWS = "hash long, width int, equal array<int>, item_id long"
+WINDOWS = "hash long, width int, length int, whole long, equal array<int>, item_id long"
+
+
+def template_windows(slot: np.ndarray, width: int) -> list[tuple[int, int]]:
+    """Start and end of an item's windows, widened where they hold too few plain words."""
+    n, plain = len(slot), np.concatenate([[0], np.cumsum(~slot)])
+    if plain[n] < MIN_PLAIN_WORDS:
+        return [(0, n)] if plain[n] >= MIN_ITEM_PLAIN_WORDS else []
+    last = int(np.searchsorted(plain, plain[n] - MIN_PLAIN_WORDS, "right")) - 1
+    starts = np.minimum(np.arange(n - width + 1), last)
+    ends = np.maximum(starts + width, np.searchsorted(plain, plain[starts] + MIN_PLAIN_WORDS))
+    return sorted(set(zip(starts.tolist(), ends.tolist())))
 
 
 def _benchmark_windows(batches):
-    """Every usable window of every item, with the slot places that must agree.
+    """Every window of every item, with the slot places that must agree.
 
-    ``equal`` lists pairs of places, one after the other, that hold one value.
+    ``hash`` is that of the first ``width`` words, by which a window is looked
+    up, and ``whole`` that of all its ``length`` words. ``equal`` lists pairs of
+    places, one after the other, that hold one value.
     """
     for batch in batches:
         rows = []
@@ -125,17 +141,22 @@ def _benchmark_windows(batches):
             words, symbols, slots = readings(text)
             width = min(WINDOW_WORDS, len(words))
             for reading, (s, slot) in enumerate(zip(symbols, slots)):
-                for at, value in enumerate(window_hashes(s, width).view(np.int64).tolist() if width else []):
-                    places = np.flatnonzero(slot[at : at + width]).tolist()
-                    if reading and (not places or width - len(places) < MIN_PLAIN_WORDS):
+                if not width or reading and not slot.any():
+                    continue
+                hashes = window_hashes(s, width).view(np.int64).tolist()
+                for at, end in template_windows(slot, width) if reading else [(i, i + width) for i in range(len(hashes))]:
+                    places = np.flatnonzero(slot[at:end]).tolist()
+                    if reading and not places:
                         continue
                     last, equal = {}, []
                     for place in places:
                         known = last.get(words[at + place])
                         equal += [] if known is None else [known, place]
                         last[words[at + place]] = place
-                    rows.append({"hash": value, "width": width, "equal": equal, "item_id": item})
-        yield pa.RecordBatch.from_pylist(rows, pa.schema([("hash", pa.int64()), ("width", pa.int32()), ("equal", pa.list_(pa.int32())), ("item_id", pa.int64())]))
+                    whole = int(window_hashes(s[at:end], end - at).view(np.int64)[0])
+                    rows.append({"hash": hashes[at], "width": width, "length": end - at, "whole": whole, "equal": equal, "item_id": item})
+        types = {"hash": pa.int64(), "width": pa.int32(), "length": pa.int32(), "whole": pa.int64(), "equal": pa.list_(pa.int32()), "item_id": pa.int64()}
+        yield pa.RecordBatch.from_pylist(rows, pa.schema(list(types.items())))
 
 
 class Block:
@@ -151,70 +172,94 @@ class Block:
             hashes, part = hashes[order], part.take(order)
             likely = np.zeros(1 << 22, bool)
             likely[hashes >> np.uint64(42)] = True
-            self.widths[width] = likely, hashes, part["item_id"].to_numpy(), part["equal"].to_pylist()
+            wholes = part["whole"].to_numpy().view(np.uint64)
+            self.widths[width] = likely, hashes, part["length"].to_numpy(), wholes, part["window"].to_numpy(), part["equal"].to_pylist()
 
-    def matches(self, text: str) -> dict[int, int]:
-        """Items with a matching window, and how many places of the text match."""
-        found: Counter = Counter()
+    def matches(self, text: str) -> set[tuple[int, int]]:
+        """The windows that the text holds, each with the place where it starts."""
+        found = set()
         words, symbols, _ = readings(text)
-        for width, (likely, hashes, items, equal) in self.widths.items():
+        for width, (likely, hashes, lengths, wholes, windows, equal) in self.widths.items():
             if len(words) < width:
                 continue
-            hits = set()
             for s in symbols:
                 seen = window_hashes(s, width)
                 places = np.flatnonzero(likely[seen >> np.uint64(42)])
                 rows = np.searchsorted(hashes, seen[places])
-                for place, row in zip(places.tolist(), rows.tolist()):
-                    while row < len(hashes) and hashes[row] == seen[place]:
-                        pairs = iter(equal[row])
-                        if all(words[place + a] == words[place + b] for a, b in zip(pairs, pairs)):
-                            hits.add((place, int(items[row])))
+                known = hashes[np.minimum(rows, len(hashes) - 1)] == seen[places]
+                places, rows = places[known], rows[known]
+                of_length = {width: seen}
+                for row in np.unique(rows).tolist():
+                    starts, start_hash = places[rows == row], hashes[row]
+                    while row < len(hashes) and hashes[row] == start_hash:
+                        length = int(lengths[row])
+                        if length not in of_length:
+                            of_length[length] = window_hashes(s, length) if length <= len(s) else s[:0]
+                        whole = of_length[length]
+                        fitting = starts[starts < len(whole)]
+                        for place in fitting[whole[fitting] == wholes[row]].tolist():
+                            pairs = iter(equal[row])
+                            if all(words[place + a] == words[place + b] for a, b in zip(pairs, pairs)):
+                                found.add((int(windows[row]), place))
                         row += 1
-            found.update(item for _, item in hits)
         return found
 
 
-def benchmark_blocks(benchmark: DataFrame):
-    """The benchmark's distinct windows, broadcast in blocks of bounded size."""
-    spark = benchmark.sparkSession
-    windows = stored(
+def benchmark_windows(benchmark: DataFrame) -> DataFrame:
+    """Every distinct window of the benchmark with the smallest item that holds it."""
+    return stored(
         benchmark.where("item_id is not null and text is not null")
         .select(F.col("item_id").cast("long").alias("item_id"), "text")
         .mapInArrow(_benchmark_windows, WINDOWS)
-        .groupBy("hash", "width", "equal")
+        .withColumn("window", F.xxhash64("hash", "width", "length", "whole", "equal"))
+        .groupBy("window", "hash", "width", "length", "whole", "equal")
         .agg(F.min("item_id").alias("item_id")),
         "benchmark-windows",
     )
-    blocks = -(-windows.count() // BLOCK_WINDOWS)
+
+
+def window_blocks(windows: DataFrame):
+    """The distinct windows, broadcast in blocks of bounded size."""
+    spark = windows.sparkSession
+    distinct = stored(windows.drop("item_id").dropDuplicates(["window"]), "distinct-windows")
+    blocks = -(-distinct.count() // BLOCK_WINDOWS)
     for block in range(blocks):
-        yield spark.sparkContext.broadcast(Block(windows.where(F.pmod("hash", F.lit(blocks)) == block).toArrow()))
+        yield spark.sparkContext.broadcast(Block(distinct.where(F.pmod("hash", F.lit(blocks)) == block).toArrow()))
 
 
 # --- documents --------------------------------------------------------------
 
 
 def _matches(block):
-    """A column function: the items that a text holds, with their matching places."""
+    """A column function: the benchmark windows that a text holds, and where."""
 
     def matches(texts: pa.Array) -> pa.Array:
-        found = [[{"item_id": i, "places": n} for i, n in sorted(block.value.matches(t.decode()).items())] for t in utf8_texts(texts)]
-        return pa.array(found, pa.list_(pa.struct([("item_id", pa.int64()), ("places", pa.int64())])))
+        found = [[{"window": w, "place": p} for w, p in sorted(block.value.matches(t.decode()))] for t in utf8_texts(texts)]
+        return pa.array(found, pa.list_(pa.struct([("window", pa.int64()), ("place", pa.int64())])))
 
-    return F.arrow_udf(matches, "array<struct<item_id: long, places: long>>")
+    return F.arrow_udf(matches, "array<struct<window: long, place: long>>")
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, places``: the documents that hold an item, and at how many places."""
-    found = documents.limit(0).select("doc_id", F.lit(0).cast("long").alias("item_id"), F.lit(0).cast("long").alias("places"))
-    for block in benchmark_blocks(benchmark):
-        found = found.unionByName(documents.select("doc_id", F.explode(_matches(block)("text")).alias("m")).select("doc_id", "m.*"))
-    return found.groupBy("doc_id", "item_id").agg(F.sum("places").alias("places"))
+    windows = benchmark_windows(benchmark)
+    rows = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
+    none = F.lit(0).cast("long")
+    found = documents.limit(0).select("doc_id", none.alias("row"), none.alias("window"), none.alias("place"))
+    for block in window_blocks(windows):
+        found = found.unionByName(rows.select("doc_id", "row", F.explode(_matches(block)("text")).alias("m")).select("doc_id", "row", "m.*"))
+    return (
+        found.join(windows.select("window", "item_id"), "window")
+        .groupBy("doc_id", "row", "item_id")
+        .agg(F.count_distinct("place").alias("places"))
+        .groupBy("doc_id", "item_id")
+        .agg(F.sum("places").alias("places"))
+    )
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item."""
-    for k, block in enumerate(benchmark_blocks(benchmark)):
+    for k, block in enumerate(window_blocks(benchmark_windows(benchmark))):
         # Each pass ends in a written table, so a task holds one block.
         documents = (stored(documents, "partly-clean") if k else documents).where(F.size(_matches(block)("text")) == 0)
     return documents

@@ -144,6 +144,17 @@ def test_questions_with_other_names_and_numbers_are_found(spark):
     assert sorted(x.doc_id for x in decontamination.without_leaks(texts, items).collect()) == [3, 4, 5]
 
 
+def test_questions_dense_in_numbers_and_names_are_found(spark):
+    dense = "Ann has 3 pears, Bob has 5, Cy has 7 and Dee has 9."
+    long = "Ann has 3 pears, Bob has 5, Cy has 7 and Dee has 9. How many pears do they all have when Eve brings 4 more?"
+    items = spark.createDataFrame([(1, dense), (2, "What is 12 plus 30?"), (3, "Paris France"), (4, long)], "item_id long, text string")
+    other = lambda text: text.replace("Ann", "Tom").replace("Bob", "Kim").replace("3", "8").replace("5", "6").replace("Eve", "Lea")
+    made = [(1, "So: " + other(dense)), (2, "Say, what is 7 plus 8?"), (3, "We met Tom Miller in Rome."), (4, other(long)), (5, "Tom has 8 pears, Kim has 6, Cy has 7 or so.")]
+    texts = spark.createDataFrame([(i, t, None, None, 0) for i, t in made], DOCUMENTS)
+    assert {(x.doc_id, x.item_id) for x in decontamination.benchmark_leaks(texts, items).collect()} == {(1, 1), (2, 2), (4, 1), (4, 4)}
+    assert sorted(x.doc_id for x in decontamination.without_leaks(texts, items).collect()) == [3, 5]
+
+
 def test_sentencepiece_ids_equal_the_library(documents):
     pieces = sentencepieces.WordPieces(sentencepieces._model(None))
     for row in sentencepieces.encoded_documents(documents).collect():
