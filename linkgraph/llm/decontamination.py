@@ -17,8 +17,8 @@ The benchmark's windows are handed to the tasks in blocks of bounded size. One
 block holds some 50,000 questions; further blocks take further passes.
 
 Defined results for unusual rows: null and empty texts match nothing; items of
-under 13 words count as one window; where several items hold the same window the
-smallest item id is named; items without an id are not searched for.
+under 13 words count as one window; where several items hold the same window all
+of them are named; items without an id are not searched for.
 """
 
 from __future__ import annotations
@@ -206,14 +206,13 @@ class Block:
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """Every distinct window of the benchmark with the smallest item that holds it."""
+    """Every window of the benchmark with each item that holds it; ``window`` is equal for equal ones."""
     return stored(
         benchmark.where("item_id is not null and text is not null")
         .select(F.col("item_id").cast("long").alias("item_id"), "text")
         .mapInArrow(_benchmark_windows, WINDOWS)
         .withColumn("window", F.xxhash64("hash", "width", "length", "whole", "equal"))
-        .groupBy("window", "hash", "width", "length", "whole", "equal")
-        .agg(F.min("item_id").alias("item_id")),
+        .dropDuplicates(["window", "item_id"]),
         "benchmark-windows",
     )
 

@@ -155,6 +155,13 @@ def test_questions_dense_in_numbers_and_names_are_found(spark):
     assert sorted(x.doc_id for x in decontamination.without_leaks(texts, items).collect()) == [3, 5]
 
 
+def test_every_item_that_shares_a_window_is_named(spark):
+    shared = "read the passage below with care and then answer the question that follows it"
+    items = spark.createDataFrame([(1, shared), (2, shared), (3, shared + " in one word")], "item_id long, text string")
+    texts = spark.createDataFrame([(1, shared, None, None, 0), (1, shared, None, None, 0)], DOCUMENTS)
+    assert rows(decontamination.benchmark_leaks(texts, items)) == [(1, 1, 4), (1, 2, 4), (1, 3, 4)]
+
+
 def test_sentencepiece_ids_equal_the_library(documents):
     pieces = sentencepieces.WordPieces(sentencepieces._model(None))
     for row in sentencepieces.encoded_documents(documents).collect():
