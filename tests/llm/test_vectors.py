@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from linkgraph.llm import near_vectors
+from linkgraph.llm import hard_negatives, near_vectors
 
 VECTORS = "vec_id long, embedding array<float>, label int"
 
@@ -61,3 +62,46 @@ def test_near_vectors_of_nothing(spark):
     rows = spark.createDataFrame([(1, None, 0), (2, [0.0], 0)], VECTORS)
     assert sorted(tuple(r) for r in near_vectors.near_vectors(rows).collect()) == [(1, 0, 1), (2, 0, 2)]
     assert near_vectors.near_vectors(rows.where("false")).count() == 0
+
+
+def negatives_by_scoring_all(rows, every):
+    """All hard negatives, from every score."""
+    finite = lambda v: v is not None and all(x is not None and np.isfinite(x) for x in v)
+    rows = [(i, v, label) for i, v, label in rows if label is not None and finite(v)]
+    dims = max(len(v) for _, v, _ in rows)
+    whole = np.array([[*np.floor(256 * np.array(v, float)), *[0.0] * (dims - len(v))] for _, v, _ in rows]).astype(int)
+    scores, found = whole @ whole.T, []
+    for a, (anchor, _, label) in enumerate(rows):
+        if anchor % every:
+            continue
+        order = sorted((j for j in range(len(rows)) if j != a), key=lambda j: (-scores[a, j], rows[j][0]))
+        for p in [j for j in order if rows[j][2] == label][:5]:
+            top = scores[a, p]
+            fits = [j for j in order if rows[j][2] != label and 80 * top <= 100 * scores[a, j] <= 100 * top]
+            found += [(anchor, rows[p][0], k, rows[j][0], top, scores[a, j]) for k, j in enumerate(fits[:5], 1)]
+    return sorted(found)
+
+
+@pytest.mark.parametrize("block", [1024, 20])
+def test_hard_negatives_equal_a_search_over_all_scores(spark, monkeypatch, block):
+    monkeypatch.setattr(hard_negatives, "ANCHORS_PER_BLOCK", block)
+    monkeypatch.setattr(hard_negatives, "ROWS_PER_BLOCK", block)
+    rows = made_up_vectors(block, spread=0.4)
+    frame = spark.createDataFrame(rows, VECTORS).selectExpr("*", "1 AS node", "'x' AS code")
+    found = hard_negatives.hard_negatives(frame, F.col("vec_id") % 4 == 0)
+    expected = negatives_by_scoring_all(rows, 4)
+    assert len(expected) > 100 and sorted(tuple(r) for r in found.collect()) == expected
+    assert hard_negatives.hard_negatives(frame.where("false"), F.lit(True)).count() == 0
+    assert hard_negatives.hard_negatives(frame, F.lit(False)).count() == 0
+
+
+def test_score_intervals_hold_the_score_and_rule_rows_out():
+    rng = np.random.default_rng(3)
+    rows = np.floor(256 * rng.normal(size=(2000, 32)) / np.sqrt(32))
+    rows[0] = 0
+    turn = hard_negatives.rotations(32)
+    low, high = hard_negatives.ScoreBounds(rows[:50], turn)(*hard_negatives.encode(rows, turn), np.linalg.norm(rows, axis=1))
+    scores = rows[:50] @ rows.T
+    assert (low <= scores).all() and (scores <= high).all()
+    fifth = np.sort(scores, axis=1)[:, -5, None]
+    assert (high < fifth).mean() > 0.4
