@@ -46,9 +46,9 @@ def integer_or_null(token: Column) -> Column:
     return F.when(token.rlike(INTEGER_TOKEN), token.try_cast("bigint"))
 
 
-def integer_or_fail(token: Column, what: str) -> Column:
+def integer_or_fail(token: Column, what: str, pattern: str = INTEGER_TOKEN) -> Column:
     """The token as BIGINT; fails the job on anything else."""
-    return F.when(is_integer_token(token), token.try_cast("bigint")).otherwise(
+    return F.when(is_integer_token(token, pattern), token.try_cast("bigint")).otherwise(
         F.raise_error(F.concat(F.lit(f"not a 64-bit integer in {what}: '"), F.coalesce(token, F.lit("null")), F.lit("'")))
     )
 

@@ -31,16 +31,18 @@ class KeyedEdges:
 
     ``key`` is ``"src"`` to join values of a vertex to its out-edges (ranking)
     or ``"dst"`` to join values to its in-edges (neighborhood search).
+    ``carried`` names further columns to keep; rows are repeats only if these
+    are equal as well.
     """
 
-    def __init__(self, edges: DataFrame, key: str, partitions: int | None = None):
+    def __init__(self, edges: DataFrame, key: str, partitions: int | None = None, carried: tuple[str, ...] = ()):
         if key not in ("src", "dst"):
             raise ValueError("key must be 'src' or 'dst'")
         spark = edges.sparkSession
         self.key = key
         self.other = "dst" if key == "src" else "src"
         self.partitions = partitions or default_partitions(spark)
-        pairs = edges.select("src", "dst")
+        pairs = edges.select("src", "dst", *carried)
         per_key = pairs.groupBy(F.col(key).alias("heavy_key")).agg(F.count("*").alias("key_rows"))
         per_key = per_key.persist(StorageLevel.MEMORY_AND_DISK)
         rows = per_key.agg(F.sum("key_rows")).first()[0] or 0
@@ -60,6 +62,7 @@ class KeyedEdges:
         salted = pairs.join(F.broadcast(self.heavy), F.col(key) == F.col("heavy_key"), "left").select(
             "src",
             "dst",
+            *carried,
             F.when(F.col("buckets").isNull(), F.lit(0))
             .otherwise(F.pmod(F.xxhash64(F.col(self.other)), F.col("buckets")))
             .cast("int")
@@ -71,7 +74,7 @@ class KeyedEdges:
         # later sort-merge join on (key, salt) skip sorting the edges.
         self.edges = (
             salted.repartition(self.partitions, key, "salt")
-            .dropDuplicates(["src", "dst", "salt"])
+            .dropDuplicates(["src", "dst", "salt", *carried])
             .sortWithinPartitions(key, "salt")
             .persist(StorageLevel.MEMORY_AND_DISK)
         )

@@ -9,9 +9,9 @@
   the input of the second.
 
 Every stage reads the previous stage's folder, so a stopped run restarts from
-the last completely written stage (see ``linkgraph.sources.stages``). Edge
-and line inputs are either paths of text files or DataFrames with a
-``value`` column holding the lines.
+the last completely written stage (see ``linkgraph.sources.stages``). With
+other input, the same output folder gets new stages. Edge and line inputs are
+either paths of text files or DataFrames with a ``value`` column holding the lines.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from linkgraph.operators.structure import in_adjacency
 from linkgraph.sources.edge_text import integer_edges, string_edges, text_lines
 from linkgraph.sources.node_text import node_text, parse_node_lines
 from linkgraph.sources.rank_text import parse_rank_lines, rank_fields, rank_text
-from linkgraph.sources.stages import StageFolders
+from linkgraph.sources.stages import StageFolders, input_identity
 
 RANK_ROUNDS = 5
 SEARCH_HOPS = 2
@@ -59,16 +59,17 @@ def rank_job(
     Every round's ranks are saved as a completed stage ``rounds/round=<k>``
     (with the pool used in that round), so a stopped run resumes from its
     last complete round instead of round 0; a completed rank folder is reused
-    as it is. ``stop_after_round`` ends the run after that round, as an
+    as it is. Both hold only for the same edge lines. ``stop_after_round`` ends the run after that round, as an
     operator stopping it would, and then returns None.
     """
     stages = StageFolders(spark, out_root)
-    settings = f"rounds={iterations}"
+    source = f"input={input_identity(spark, edges_source)}"
+    settings = f"rounds={iterations} {source}"
     done = stages.completed("ranks", settings)
     if done is not None:
         return done
     saved = StageFolders(spark, f"{out_root.rstrip('/')}/rounds")
-    rounds = saved.completed_stages("round=")
+    rounds = saved.completed_stages("round=", source)
     start = max((int(name.split("=", 1)[1]) for name in rounds), default=0)
     start = min(start, iterations)
     last = spark.read.parquet(rounds[_round_stage(start)]) if start else None
@@ -76,7 +77,7 @@ def rank_job(
     target = iterations if stop_after_round is None else min(stop_after_round, iterations)
 
     def save(k: int, delta: float, state: DataFrame) -> None:
-        saved.write_parquet(_round_stage(start + k), state.select("id", "rank", F.lit(delta).alias("delta")))
+        saved.write_parquet(_round_stage(start + k), state.select("id", "rank", F.lit(delta).alias("delta")), source)
         pool["delta"] = delta
 
     edges = string_edges(text_lines(spark, edges_source))
@@ -130,17 +131,17 @@ def neighborhood_job(
     """Runs (or resumes) the search program; returns the last stage folder.
 
     Stages already complete under ``out_root`` are reused if they were made from
-    the same rank folder and with the same settings. ``stop_after``
+    the same edges and ranks and with the same settings. ``stop_after``
     ends the run after the named stage, as an operator stopping it would.
     Any failing stage raises, so the program never reports partial success.
     """
     stages = StageFolders(spark, out_root)
-    path = stages.run("adj", lambda: adjacency_lines(spark, edges_source))
+    edges = f"edges={input_identity(spark, edges_source)}"
+    path = stages.run("adj", lambda: adjacency_lines(spark, edges_source), settings=edges)
     if stop_after == "adj":
         return path
     adj_path = path
-    ranks_name = ranks_source if isinstance(ranks_source, str) else "lines"
-    settings = f"ranks={ranks_name} digits={round_digits} other_ids={non_integer_ids}"
+    settings = f"{edges} ranks={input_identity(spark, ranks_source)} digits={round_digits} other_ids={non_integer_ids}"
     path = stages.run(
         "join", lambda: join_lines(spark, adj_path, ranks_source, round_digits, non_integer_ids), settings=settings
     )

@@ -134,7 +134,11 @@ def best_within(edge_rows: DataFrame, hops: int) -> DataFrame:
 
     Ranking and search both start from the distinct edges, stored once.
     """
-    edges = stored_edges(edge_rows)
+    return best_of_stored(stored_edges(edge_rows), hops)
+
+
+def best_of_stored(edges: DataFrame, hops: int) -> DataFrame:
+    """``best_within`` for edges that are stored and distinct already."""
     ranks = rounded(ranking.page_rank(edges, iterations=ROUNDS))
     return top_neighbors(edges, ranks, hops=hops)
 
@@ -185,7 +189,7 @@ def audience_of_influencers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def influence_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank, rank percentile, degrees and two-hop best per account, as a written table read back."""
     edges = stored_edges(follow_rows(spark, tables_dir))
-    best = best_within(edges, SEARCH_HOPS)
+    best = best_of_stored(edges, SEARCH_HOPS)
     degrees = structure.vertex_degrees(edges).select("id", "in_degree", "out_degree")
     n = best.count()
     units = best.withColumn("_units", F.round(F.col("rank") * 1_000_000).cast("bigint"))

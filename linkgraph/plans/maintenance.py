@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linkgraph.operators import ranking
 from linkgraph.operators import tables as stored
+from linkgraph.operators.rank_updates import SettledRanks
 from linkgraph.plans.influence import FOLLOW_EDGES_SQL, best_within, rank_rounds_sql, search_hops_sql
 from linkgraph.session import checkpoint_dir, work_path
 from linkgraph.sources.stages import StageFolders
@@ -76,6 +77,20 @@ def merge_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changed.select("id", "old_top_id", "old_top_rank", "new_top_id", "new_top_rank")
 
 
+def updated_ranks(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Settled ranks before and after the valid uploads: ``id, rank, old_rank``.
+
+    The follow graph is ranked once and stored; the uploads then only change what
+    they touch. Applying them again changes nothing.
+    """
+    ranks = SettledRanks(spark, path or work_path(spark, "settled-ranks"))
+    before = ranks.add(follow_rows(spark, tables_dir))
+    new = stored.valid_upload_edges(uploads(spark, tables_dir))
+    ranks.add(new)
+    after = ranks.add(new)
+    return ranks.ranks(after).join(ranks.ranks(before).withColumnRenamed("rank", "old_rank"), "id", "left")
+
+
 HISTORY_SCHEMA = "week_start date, id bigint, rank double, previous_rank double"
 
 

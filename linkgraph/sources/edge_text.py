@@ -42,15 +42,15 @@ def integer_edges(lines: DataFrame) -> DataFrame:
     """Two-token lines as BIGINT edges ``src, dst``, repeats kept.
 
     Lines with one, three or more tokens are skipped; a two-token line whose
-    tokens are not 64-bit decimal integers fails the job. Zero padding is
-    ignored, so ``007`` is 7.
+    tokens are not 64-bit decimal integers fails the job. Zero padding and a
+    plus sign are ignored, so ``007`` and ``+7`` are 7.
     """
     return (
         lines.select(blank_tokens(LINE).alias("t"))
         .where(F.size("t") == 2)
         .select(
-            integer_or_fail(F.get("t", 0), "edge line").alias("src"),
-            integer_or_fail(F.get("t", 1), "edge line").alias("dst"),
+            integer_or_fail(F.get("t", 0), "edge line", SIGNED_TOKEN).alias("src"),
+            integer_or_fail(F.get("t", 1), "edge line", SIGNED_TOKEN).alias("dst"),
         )
     )
 

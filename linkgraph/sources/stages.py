@@ -6,17 +6,44 @@ marker. On restart a stage with a marked attempt is reused as it is; attempts
 without a marker are partial output of a stopped run and are ignored (they
 are left in place, never deleted). Files whose names start with ``_`` are
 invisible to Spark's readers, so the marker never shows up as data.
+
+The marker holds the settings that the stage was made with. A stage that reads
+an input from outside puts ``input_identity`` of it there, so a folder that is
+used again with other input never answers with the old result.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MARKER = "_STAGE_COMPLETE"
 
 
+def input_identity(spark: SparkSession, source: DataFrame | str | list[str]) -> str:
+    """A digest that changes with the input.
+
+    Of files it covers names, sizes and times of change, so nothing is read. Of
+    a DataFrame it covers the rows, whatever their order, which takes one pass.
+    """
+    if isinstance(source, DataFrame):
+        rows = source.select(F.xxhash64(*source.columns).alias("hash"))
+        found = [str(tuple(rows.agg(F.count("*"), F.sum(F.col("hash").cast("decimal(38,0)"))).first()))]
+    else:
+        found, path_of = [], spark._jvm.org.apache.hadoop.fs.Path
+        for path in [source] if isinstance(source, str) else source:
+            fs = path_of(path).getFileSystem(spark._jsc.hadoopConfiguration())
+            for match in fs.globStatus(path_of(path)) or []:
+                files = fs.listFiles(match.getPath(), True)
+                while files.hasNext():
+                    file = files.next()
+                    found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:32]
+
+
 class StageFolders:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -78,8 +105,11 @@ class StageFolders:
         rows = build()
         return (self.write_text if fmt == "text" else self.write_parquet)(stage, rows, settings)
 
-    def completed_stages(self, prefix: str = "") -> dict[str, str]:
-        """Every completed stage whose name starts with ``prefix``: name -> attempt folder."""
+    def completed_stages(self, prefix: str = "", settings: str | None = None) -> dict[str, str]:
+        """Every completed stage whose name starts with ``prefix``: name -> attempt folder.
+
+        With ``settings``, only attempts made with the same ones count.
+        """
         root = self._path(self.root)
         if not self._fs.exists(root):
             return {}
@@ -87,7 +117,7 @@ class StageFolders:
         for status in self._fs.listStatus(root):
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith(prefix):
-                done = self.completed(name)
+                done = self.completed(name, settings)
                 if done is not None:
                     found[name] = done
         return found

@@ -138,3 +138,26 @@ def test_a_finished_resume_appends_nothing(spark, scratch):
     rows = spark.read.parquet(path).count()
     assert len(first) == 3 and rows == 4 + 2 * 3
     assert ranks() == first and spark.read.parquet(path).count() == rows
+
+
+def test_other_input_in_the_same_output_folder_is_not_answered_with_old_results(spark, scratch):
+    out, edges = os.path.join(scratch, "out"), {}
+    for name, lines in (("a", ["1 2", "2 3", "3 1"]), ("b", ["1 2", "1 3", "3 2"])):
+        edges[name] = os.path.join(scratch, name)
+        spark.createDataFrame([(x,) for x in lines], "value string").write.text(edges[name])
+    rows = lambda path: sorted(tuple(r) for r in batch_jobs.read_stage(spark, path).collect())
+    ranks = lambda path: sorted(tuple(r) for r in batch_jobs.read_rank_rows(spark, path).collect())
+    fresh = {k: rows(batch_jobs.influence_job(spark, edges[k], os.path.join(scratch, f"fresh-{k}"))) for k in edges}
+    assert fresh["a"] != fresh["b"]
+    first = batch_jobs.influence_job(spark, edges["a"], out)
+    # A stopped run over one input leaves rounds that a run over the other must not go on from.
+    batch_jobs.rank_job(spark, edges["a"], out, iterations=7, stop_after_round=6)
+    second = batch_jobs.influence_job(spark, edges["b"], out)
+    assert rows(first) == fresh["a"] and rows(second) == fresh["b"]
+    assert batch_jobs.influence_job(spark, edges["a"], out).endswith(first)
+    seven = [batch_jobs.rank_job(spark, edges["b"], root, iterations=7) for root in (out, os.path.join(scratch, "seven"))]
+    assert ranks(seven[0]) == ranks(seven[1])
+    lines = {k: spark.read.text(path) for k, path in edges.items()}
+    by_rows = {k: batch_jobs.rank_job(spark, lines[k], os.path.join(scratch, "rows")) for k in edges}
+    assert by_rows["a"] != by_rows["b"]
+    assert batch_jobs.rank_job(spark, lines["a"].repartition(3), os.path.join(scratch, "rows")).endswith(by_rows["a"])

@@ -58,6 +58,7 @@ def test_string_reader_fails_on_short_lines(spark, line):
         ("", []),
         ("  ", []),
         ("007 7", [(7, 7)]),
+        ("+5 -6", [(5, -6)]),
         ("# Nodes: 6", []),
     ],
 )
