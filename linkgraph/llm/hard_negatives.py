@@ -208,7 +208,7 @@ def hard_negatives(
 
     held = anchors.drop("vec_id")
     no_limit = held.withColumn("limits", F.array(F.lit(math.inf)))
-    best = stored(_best_rows(no_limit, coded, counts, _search(turn, True, positives, 0), positives), "positives")
+    best = stored(_best_rows(no_limit, coded, counts, _search(turn, True, positives, least_percent), positives), "positives")
     limits = best.groupBy("anchor").agg(F.sort_array(F.collect_list(F.struct("place", F.col("score").cast("double").alias("score")))).alias("limits"))
     limited = held.join(limits.select(F.col("anchor").alias("node"), F.col("limits.score").alias("limits")), "node")
     worst = _best_rows(limited, coded, counts, _search(turn, False, negatives, least_percent), negatives)
