@@ -23,6 +23,8 @@ from linkgraph.session import checkpoint_dir
 RSD = 0.01
 # DataSketches HLL size for reach estimates: 2^13 buckets, about 1.2% error.
 REACH_LG_K = 13
+# The same for closeness, which needs a sketch of every vertex in each hop: 2^12 buckets, about 1.6% error.
+CLOSENESS_LG_K = 12
 # Walk steps between folds of the visit weights into per-vertex totals.
 FOLD_STEPS = 10
 # Walkers of a vertex that are listed at a time.
@@ -97,6 +99,39 @@ def approx_two_hop_reach(edges: DataFrame, lg_k: int = REACH_LG_K) -> DataFrame:
     return reach
 
 
+def closeness(edges: DataFrame, pairs_path: str, lg_k: int = CLOSENESS_LG_K) -> DataFrame:
+    """How many vertices reach each vertex, and how near they are: ``id, reached_by, closeness``.
+
+    Closeness sums 1 / distance over all others with a path to the vertex. Every
+    vertex keeps a sketch of those that reach it within h edges. For h + 1 it
+    merges in the sketches of its followers, but only those that the last hop
+    changed. A table of the estimated ordered pairs per distance (``distance,
+    pairs``) is written to ``pairs_path``.
+    """
+    spark = edges.sparkSession
+    checkpoint_dir(spark)
+    keyed = KeyedEdges(edges, "src")
+    ids = keyed.edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    state = ids.select("id", F.col("id").alias("w")).groupBy("id").agg(F.hll_sketch_agg("w", lg_k).alias("sketch"))
+    state = state.select("id", "sketch", F.lit(1).cast("bigint").alias("n"), F.lit(0.0).alias("closeness"), F.lit(True).alias("changed")).checkpoint()
+    distance, pairs = 0, []
+    while not state.where("changed").isEmpty():
+        distance += 1
+        sent = keyed.join(state.where("changed").select("id", "sketch")).select(F.col("dst").alias("id"), "sketch")
+        merged = sent.unionByName(state.select("id", "sketch")).groupBy("id").agg(F.hll_union_agg("sketch", True).alias("merged"))
+        now = merged.withColumn("now", F.hll_sketch_estimate("merged").cast("bigint"))
+        new = F.greatest(F.col("now") - F.col("n"), F.lit(0))
+        state = state.drop("sketch", "changed").join(now, "id").select(
+            "id", F.col("merged").alias("sketch"), (F.col("n") + new).alias("n"), (F.col("closeness") + new / distance).alias("closeness"), (new > 0).alias("changed"), new.alias("new")
+        )
+        state = state.checkpoint()
+        pairs.append((distance, state.agg(F.sum("new")).first()[0] or 0))
+        state = state.drop("new")
+    keyed.release()
+    spark.createDataFrame([x for x in pairs if x[1]], "distance int, pairs bigint").write.parquet(pairs_path)
+    return state.select("id", (F.col("n") - 1).alias("reached_by"), "closeness")
+
+
 def _uniform(*cols) -> "F.Column":
     """A deterministic uniform number in [0, 1) from a hash of the columns.
 
