@@ -8,7 +8,8 @@ comes in segments that say whether a model learns from them.
 Markers cannot be forged. Wherever a text holds the start of a control string,
 of this template or of the common ``[INST]`` kind, a backslash is put after its
 first character, and one more if there are some already. Taking one away gives
-the text back, whatever it held.
+the text back, whatever it held. Text parts that follow each other are escaped as
+one text, so a control string cannot hide in two of them.
 
 Defined results for unusual rows: null texts, roles and part lists are empty;
 turns with equal numbers follow each other by role and content; repeated turns
@@ -62,12 +63,24 @@ def expanded_tokens(part: Column) -> Column:
     return F.coalesce(tokens, F.lit(1)).cast("long")
 
 
-def _visit(part: Column) -> Column:
-    """What a part leaves in the text."""
-    shown = F.when(part.type == "text", escape(F.coalesce(part.text, F.lit(""))))
-    for kind, placeholder in PLACEHOLDERS.items():
-        shown = shown.when(part.type == kind, F.lit(placeholder))
-    return shown.otherwise("")
+def _placeholder(part: Column) -> Column:
+    """What an attachment leaves in the text; null for other parts."""
+    kinds = [x for kind, placeholder in PLACEHOLDERS.items() for x in (F.lit(kind), F.lit(placeholder))]
+    return F.create_map(*kinds)[F.coalesce(part.type, F.lit(""))]
+
+
+def flatten_parts(parts: Column) -> Column:
+    """The parts as one text. Text waits until an attachment or the end, and is then escaped."""
+
+    def visit(seen: Column, part: Column) -> Column:
+        shown, text = _placeholder(part), F.when(part.type == "text", part.text)
+        return F.struct(
+            F.when(shown.isNull(), seen.done).otherwise(F.concat(seen.done, escape(seen.text), shown)).alias("done"),
+            F.when(shown.isNull(), F.concat(seen.text, F.coalesce(text, F.lit("")))).otherwise("").alias("text"),
+        )
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    return F.aggregate(parts, start, visit, lambda seen: F.concat(seen.done, escape(seen.text)))
 
 
 def format_chats(turns: DataFrame, learned_roles: tuple[str, ...] = ("assistant",)) -> DataFrame:
@@ -85,7 +98,7 @@ def format_chats(turns: DataFrame, learned_roles: tuple[str, ...] = ("assistant"
     segment = lambda text, loss: F.struct(text.alias("text"), loss.alias("loss"))
     turn_segments = lambda t: F.array(
         segment(F.concat(F.lit(TURN), escape(t.role), F.lit(CONTENT)), F.lit(False)),
-        segment(F.array_join(F.transform(t.parts, _visit), ""), t.role.isin(*learned_roles)),
+        segment(flatten_parts(t.parts), t.role.isin(*learned_roles)),
         segment(F.lit(END), F.lit(False)),
     )
     attached = lambda t: F.transform(

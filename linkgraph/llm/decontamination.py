@@ -13,6 +13,10 @@ little as templates, so they are widened until they hold eight, or to the whole
 item. A third reading compares word by word; items with under three plain words
 are only found this way, as their templates would fit almost any text.
 
+A match of under eight words is reported, but marked as short: an item such as
+"Yes" or "He was born in 1867." says nothing about a document that holds it, so
+short matches never reject one.
+
 The benchmark's windows are handed to the tasks in blocks of bounded size. One
 block holds some 50,000 questions; further blocks take further passes.
 
@@ -39,6 +43,8 @@ WINDOW_WORDS = 13
 MIN_PLAIN_WORDS = 8
 #: Plain words that a whole item needs to be compared as a template.
 MIN_ITEM_PLAIN_WORDS = 3
+#: A match of fewer words than this does not reject a document.
+MIN_REJECTING_WORDS = 8
 #: Benchmark windows in one block, which each Python worker holds.
 BLOCK_WINDOWS = 2_000_000
 
@@ -189,8 +195,11 @@ class Block:
                 known = hashes[np.minimum(rows, len(hashes) - 1)] == seen[places]
                 places, rows = places[known], rows[known]
                 of_length = {width: seen}
-                for row in np.unique(rows).tolist():
-                    starts, start_hash = places[rows == row], hashes[row]
+                order = np.argsort(rows, kind="stable")
+                places, rows = places[order], rows[order]
+                for starts in np.split(places, np.flatnonzero(np.diff(rows)) + 1) if len(rows) else []:
+                    row = int(np.searchsorted(hashes, seen[starts[0]]))
+                    start_hash = hashes[row]
                     while row < len(hashes) and hashes[row] == start_hash:
                         length = int(lengths[row])
                         if length not in of_length:
@@ -240,7 +249,10 @@ def _matches(block):
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id, item_id, places``: the documents that hold an item, and at how many places."""
+    """``doc_id, item_id, places, short``: the documents that hold an item, and at how many places.
+
+    ``short`` is true if no match has enough words to reject the document.
+    """
     windows = benchmark_windows(benchmark)
     rows = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
     none = F.lit(0).cast("long")
@@ -248,17 +260,18 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     for block in window_blocks(windows):
         found = found.unionByName(rows.select("doc_id", "row", F.explode(_matches(block)("text")).alias("m")).select("doc_id", "row", "m.*"))
     return (
-        found.join(windows.select("window", "item_id"), "window")
+        found.join(windows.select("window", "item_id", (F.col("length") < MIN_REJECTING_WORDS).alias("short")), "window")
         .groupBy("doc_id", "row", "item_id")
-        .agg(F.count_distinct("place").alias("places"))
+        .agg(F.count_distinct("place").alias("places"), F.min("short").alias("short"))
         .groupBy("doc_id", "item_id")
-        .agg(F.sum("places").alias("places"))
+        .agg(F.sum("places").alias("places"), F.min("short").alias("short"))
     )
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    for k, block in enumerate(window_blocks(benchmark_windows(benchmark))):
+    """The documents that hold no benchmark item, short matches aside."""
+    telling = benchmark_windows(benchmark).where(F.col("length") >= MIN_REJECTING_WORDS)
+    for k, block in enumerate(window_blocks(telling)):
         # Each pass ends in a written table, so a task holds one block.
         documents = (stored(documents, "partly-clean") if k else documents).where(F.size(_matches(block)("text")) == 0)
     return documents

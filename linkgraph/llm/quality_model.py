@@ -137,6 +137,7 @@ def train(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_
         .limit(max_rows)
     )
     # The sample's bound is the bound of what is broadcast and gathered.
+    documents = documents.select("doc_id", "text", "n_chars")
     texts = documents.join(F.broadcast(stored(sample, "labelled-sample")), "doc_id").dropDuplicates(["doc_id"])
     rows = texts.select("quality", F.arrow_udf(_features, "array<int>")("text", "n_chars").alias("found")).toArrow()
     model = FactorisationMachine()

@@ -172,9 +172,9 @@ def filter_documents(documents: DataFrame) -> DataFrame:
     ).select("host", "text_hash", "document", "s.*")
     left = F.filter(F.split("document.text", "\n"), lambda line: ~F.array_contains("removed", _line_hash(line)))
     text = F.when(F.col("removed").isNull(), F.col("document.text")).otherwise(F.array_join(left, "\n"))
-    kept = with_verdict(rows, repeated_line_losses(documents)).where("kept").select("document.*", text.alias("_left"))
-    new = {"text": F.col("_left"), "n_chars": F.char_length("_left").cast("long")}
-    return kept.select(*[new[c].alias(c) if c in new else F.col(c) for c in documents.columns])
+    kept = with_verdict(rows, repeated_line_losses(documents)).where("kept").select("document", text.alias("left"))
+    new = {"text": F.col("left"), "n_chars": F.char_length("left").cast("long")}
+    return kept.select(*[new.get(c, F.col("document")[c]).alias(c) for c in documents.columns])
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A sample of keys, drawn in proportion to record size, gives the boundaries of
 many small ranges. Ranges that turn out overfull, as where one key holds a third
-of all records, are divided again. Sizes are then summed up range by range, and
+of all records, are cut again at finer boundaries, and then within the one key. Sizes are then summed up range by range, and
 the running total cuts the whole sequence into shards whose sizes differ by no
 more than about one record. No task holds more than a small range, and only one
 row per range is ever gathered.
@@ -25,6 +25,8 @@ from linkgraph.sources.tables import table
 SHARDS = 24
 #: Sampled keys for each range.
 SAMPLES = 32
+#: Into how many parts a range of usual size would be cut if it were overfull.
+FINER = 4
 
 
 def range_number(key: Column, boundaries: list) -> Column:
@@ -59,10 +61,17 @@ def shard_by_size(records: DataFrame, key: str, size: str, shards: int = SHARDS)
     ranges = max(4 * shards, default_partitions(records.sparkSession))
     rows = rows.withColumn("range", range_number(F.col("key"), key_boundaries(rows, max(total, 1), ranges)))
 
-    # One row per range, and after the division at most three times as many.
+    # One row per range. Overfull ones are cut at finer boundaries. A part that is still
+    # overfull owes it to the key that it starts with, whose records are dealt by a hash.
     full = F.greatest(F.sum("size") / max(total, 1), F.count(F.lit(1)) / max(count, 1)) * ranges / 2
-    pieces = rows.groupBy("range").agg(F.greatest(F.ceil(full), F.lit(1)).alias("pieces"))
-    rows = rows.join(F.broadcast(pieces), "range").withColumn("piece", F.pmod(F.xxhash64("place"), F.col("pieces")))
+    overfull = rows.groupBy("range").agg((full > 1).alias("overfull"))
+    finer = range_number(F.col("key"), key_boundaries(rows, max(total, 1), FINER * ranges))
+    rows = rows.join(F.broadcast(overfull), "range").withColumn("part", F.when(F.col("overfull"), finer).otherwise(0))
+    pieces = rows.groupBy("range", "part").agg(F.greatest(F.ceil(full), F.lit(1)).alias("pieces"), F.min("key").alias("low"))
+    rows = rows.join(F.broadcast(pieces), ["range", "part"])
+    step = F.when(F.col("key").isNull(), 0).when(F.col("key") == F.col("low"), 1).otherwise(2)
+    dealt = F.when(step < 2, F.pmod(F.xxhash64("place"), F.col("pieces"))).otherwise(0)
+    rows = rows.withColumn("piece", F.struct("part", step.alias("step"), dealt.alias("dealt")))
     before = Window.orderBy("range", "piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         rows.groupBy("range", "piece")

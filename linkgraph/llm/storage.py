@@ -24,4 +24,6 @@ def file_system(uri: str):
 
     if uri.startswith("file:/"):
         uri = "/" + uri[5:].lstrip("/")
+    if uri.startswith("s3a://"):  # Hadoop's name for the same store
+        uri = "s3://" + uri[6:]
     return fs.FileSystem.from_uri(uri)

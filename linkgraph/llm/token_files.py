@@ -99,9 +99,28 @@ class WordIds(dict):
         return np.frombuffer(b"".join(map(self.__getitem__, text.split())) + END_ID.to_bytes(4, "little"), "<u4")
 
 
+class TextIds:
+    """Ids of whole texts, for tokenizers whose tokens reach beyond single words."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+
+    def encode(self, text: bytes) -> np.ndarray:
+        """The ids of a whole UTF-8 text and the end id."""
+        return np.array([*self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, END_ID], "<u4")
+
+
+#: Texts that show whether white space, case, punctuation or neighbours change a word's tokens.
+PROBES = ["a", " a", "a ", "the cat sat", "The Cat  sat", "on\nthe\tmat \n\n x", "end. Next, one", "don't (stop) 12 3.5", "É été naïve", "state of the art in the end of the day"]
+
+
 @lru_cache(maxsize=1)
-def word_ids(model: str) -> WordIds:
-    return WordIds(model)
+def word_ids(model: str) -> WordIds | TextIds:
+    """Encodes word by word where this gives the tokenizer's own ids, else text by text."""
+    words = WordIds(model)
+    whole = TextIds(words.tokenizer)
+    same = all(np.array_equal(words.encode(x.encode()), whole.encode(x.encode())) for x in PROBES)
+    return words if same else whole
 
 
 # --- one file ---------------------------------------------------------------

@@ -193,6 +193,10 @@ def _page(uri: str | None) -> int | None:
     return int(name) if name not in ("", "none") else None
 
 
+#: The types of record that hold a page; others, such as ``warcinfo``, are skipped.
+PAGE_RECORDS = "response", "revisit"
+
+
 def read_record(member: bytes) -> dict:
     """One page's record from its gzip member; checks the payload against its digest."""
     head, _, block = zlib.decompress(member, 31).partition(b"\r\n\r\n")
@@ -227,6 +231,8 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                 rows, held = [], 0
                 with system.open_input_file(path) as f:
                     for x in index:
+                        if x["type"] not in PAGE_RECORDS:
+                            continue
                         record = read_record(f.read_at(x["length"], x["offset"]))
                         held += len(record["payload"] or b"") if payloads else 0
                         rows.append({n: record[n] for n in names})

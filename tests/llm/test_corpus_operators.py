@@ -152,14 +152,15 @@ def test_questions_dense_in_numbers_and_names_are_found(spark):
     made = [(1, "So: " + other(dense)), (2, "Say, what is 7 plus 8?"), (3, "We met Tom Miller in Rome."), (4, other(long)), (5, "Tom has 8 pears, Kim has 6, Cy has 7 or so.")]
     texts = spark.createDataFrame([(i, t, None, None, 0) for i, t in made], DOCUMENTS)
     assert {(x.doc_id, x.item_id) for x in decontamination.benchmark_leaks(texts, items).collect()} == {(1, 1), (2, 2), (4, 1), (4, 4)}
-    assert sorted(x.doc_id for x in decontamination.without_leaks(texts, items).collect()) == [3, 5]
+    # Five words are too few to reject the second document.
+    assert sorted(x.doc_id for x in decontamination.without_leaks(texts, items).collect()) == [2, 3, 5]
 
 
 def test_every_item_that_shares_a_window_is_named(spark):
     shared = "read the passage below with care and then answer the question that follows it"
     items = spark.createDataFrame([(1, shared), (2, shared), (3, shared + " in one word")], "item_id long, text string")
     texts = spark.createDataFrame([(1, shared, None, None, 0), (1, shared, None, None, 0)], DOCUMENTS)
-    assert rows(decontamination.benchmark_leaks(texts, items)) == [(1, 1, 4), (1, 2, 4), (1, 3, 4)]
+    assert rows(decontamination.benchmark_leaks(texts, items)) == [(1, i, 4, False) for i in (1, 2, 3)]
 
 
 def test_sentencepiece_ids_equal_the_library(documents):
