@@ -3,6 +3,14 @@
 Quality rules reject poor documents and remove a host's recurring lines; lines
 that repeat across documents stay once; one document of each near-duplicate group
 stays; documents with benchmark questions go; the rest is encoded.
+
+Near copies share most lines, so all but the first lose these before the copies
+are compared. What is left of them is too short to be a document and goes then.
+
+Defined results for unusual rows: null, empty and blank texts are rejected by the
+quality rules; of equal rows one stays; documents without an id are kept like
+others; a table without rows gives no rows; other columns are passed through
+up to the last stage.
 """
 
 from __future__ import annotations
@@ -21,11 +29,12 @@ def quality_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def line_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document without the lines that an earlier one holds; those left empty go."""
+    """Every document without the lines that an earlier one holds; those left with too few words go."""
     lines = line_dedup.drop_repeated_lines(docs)
+    words = F.size(F.filter(F.split("kept", r"[ \t-\r]+"), lambda word: word != ""))
     new = {"text": F.col("kept"), "n_chars": F.char_length("kept").cast("long")}
     columns = [new.get(c, F.col("document")[c]).alias(c) for c in docs.columns]
-    return lines.where((F.col("n_dropped") == 0) | (F.trim("kept") != "")).select(columns)
+    return lines.where((F.col("n_dropped") == 0) | (words >= quality_rules.MIN_WORDS)).select(columns)
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
