@@ -71,6 +71,10 @@ class WordCodes(dict):
     def __missing__(self, word: str) -> int:
         if len(self) > 300_000:
             self.clear()
+        if word.isalpha() and word.islower():  # neither digits, capitals nor punctuation to look for
+            code = xxhash.xxh64_intdigest(word) & ~15 | (word in NUMBER_WORDS) * 1 | (word in UNITS) * 2
+            self[word] = code
+            return code
         bare = word.strip(EDGES) or word
         low = bare.lower()
         quantity = QUANTITY.fullmatch(low)
@@ -105,7 +109,8 @@ def window_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
 
 def readings(text: str) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
     """Word hashes, the symbols of each reading, and where it has slots."""
-    codes = np.array([CODES[w] for w in text.split()], np.uint64)
+    split = text.split()
+    codes = np.fromiter(map(CODES.__getitem__, split), np.uint64, len(split))
     words = codes & ~FLAGS
     numeric, unit, capital, ends = ((codes & flag) > 0 for flag in (NUMERIC, UNIT, CAPITAL, ENDS_SENTENCE))
     first = np.concatenate([[True], ends[:-1]])[: len(codes)]
