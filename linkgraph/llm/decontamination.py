@@ -248,6 +248,7 @@ def _matches(block):
 
     def matches(texts: pa.Array) -> pa.Array:
         found = [[{"window": w, "place": p} for w, p in sorted(block.value.matches(t.decode()))] for t in utf8_texts(texts)]
+        CODES.clear()  # the next job in this worker may need the memory
         return pa.array(found, pa.list_(pa.struct([("window", pa.int64()), ("place", pa.int64())])))
 
     return F.arrow_udf(matches, "array<struct<window: long, place: long>>")
