@@ -69,7 +69,7 @@ class WordCodes(dict):
     """Codes of words, worked out once; starts anew when it has grown large."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 300_000:
+        if len(self) > 100_000:
             self.clear()
         if word.isalpha() and word.islower():  # neither digits, capitals nor punctuation to look for
             code = xxhash.xxh64_intdigest(word) & ~15 | (word in NUMBER_WORDS) * 1 | (word in UNITS) * 2
@@ -248,7 +248,9 @@ def _matches(block):
 
     def matches(texts: pa.Array) -> pa.Array:
         found = [[{"window": w, "place": p} for w, p in sorted(block.value.matches(t.decode()))] for t in utf8_texts(texts)]
-        CODES.clear()  # the next job in this worker may need the memory
+        # The next job in this worker may need the memory.
+        CODES.clear()
+        pa.default_memory_pool().release_unused()
         return pa.array(found, pa.list_(pa.struct([("window", pa.int64()), ("place", pa.int64())])))
 
     return F.arrow_udf(matches, "array<struct<window: long, place: long>>")
