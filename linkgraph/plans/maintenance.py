@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linkgraph.operators import ranking
 from linkgraph.operators import tables as stored
+from linkgraph.operators.distances import pair_distances
 from linkgraph.operators.rank_updates import SettledRanks
 from linkgraph.plans.influence import FOLLOW_EDGES_SQL, best_within, rank_rounds_sql, search_hops_sql
 from linkgraph.session import checkpoint_dir, work_path
@@ -77,6 +78,16 @@ def merge_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changed.select("id", "old_top_id", "old_top_rank", "new_top_id", "new_top_rank")
 
 
+def new_follow_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each uploaded new follow, how many links already led there: ``src, dst, hops``.
+
+    Shows how many new follows a search within two links could have foreseen.
+    """
+    edges = follow_rows(spark, tables_dir)
+    uploaded = stored.valid_upload_edges(uploads(spark, tables_dir)).where("src <> dst")
+    return pair_distances(edges, uploaded.join(edges, ["src", "dst"], "left_anti"))
+
+
 def updated_ranks(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Settled ranks before and after the valid uploads: ``id, rank, old_rank``.
 
