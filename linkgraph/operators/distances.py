@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linkgraph.operators.partitioning import KeyedEdges
 from linkgraph.operators.structure import vertices
-from linkgraph.session import checkpoint_dir
+from linkgraph.session import checkpoint_dir, stored
 
 #: One for each bit of a long.
 LANDMARKS = 64
@@ -36,7 +36,7 @@ def _labels(keyed: KeyedEdges, everyone: DataFrame, landmarks: DataFrame) -> Dat
     none = levels(0)
     state = everyone.join(F.broadcast(landmarks), "id", "left").select("id", F.coalesce("bit", F.lit(0)).cast("bigint").alias("new"))
     state = state.select("id", F.col("new").alias("seen"), "new", F.when(F.col("new") != 0, none).otherwise(F.slice(none, 1, 0)).alias("levels"))
-    state, steps = state.checkpoint(), 0
+    state, steps = stored(state), 0
     while not (last := state.where("new != 0")).isEmpty():
         steps += 1
         sent = keyed.join(last.select("id", "new")).groupBy(F.col(keyed.other).alias("id")).agg(F.bit_or("new").alias("offer"))
@@ -44,7 +44,7 @@ def _labels(keyed: KeyedEdges, everyone: DataFrame, landmarks: DataFrame) -> Dat
         new = F.coalesce(F.col("offer").bitwiseAND(F.bitwise_not("seen")), F.lit(0)).cast("bigint")
         state = state.select("id", F.col("seen").bitwiseOR(new).alias("seen"), new.alias("new"), "levels")
         grown = F.when(F.col("new") != 0, F.concat("levels", levels(steps))).otherwise(F.col("levels"))
-        state = state.select("id", "seen", "new", grown.alias("levels")).checkpoint()
+        state = stored(state.select("id", "seen", "new", grown.alias("levels")))
     return state.select("id", "seen", "levels")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -46,6 +46,20 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to a fresh table and read back.
+
+    Like a checkpoint this cuts the lineage, but it also makes Spark measure the
+    size anew. A checkpoint keeps the size estimated for its plan, and a join is
+    estimated at the product of its sides. Where each round joins its state with
+    something made from that state, the estimate gets twice as many digits every
+    round, until planning takes longer than the work.
+    """
+    path = work_path(rows.sparkSession, "state")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def default_partitions(spark: SparkSession) -> int:
     """The number of partitions used for partitioned graph state."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
