@@ -109,3 +109,15 @@ def test_the_end_of_the_input_closes_the_hours_still_open(spark, scratch):
         fs.stream_hourly_follows(spark, landing, table, ckpt, input_ended=True)
     got = sorted(tuple(r) for r in fs.read_hourly_follows(spark, table).collect())
     assert got == [(T0, 1, 1), (at(60), 1, 1)]
+
+
+def test_a_batch_takes_all_files_that_landed_and_keeps_its_pairs_off_the_heap(spark, scratch):
+    landing, table, ckpt = (os.path.join(scratch, x) for x in ("landing", "table", "ckpt"))
+    for run in range(2):
+        for k in range(5):
+            land(spark, landing, [(k, 9, at(k), at(k)), (10 * run + k, 8, at(k), at(k))])
+        fs.stream_degrees(spark, landing, table, ckpt, "in")
+    assert len(fs.BatchTable(spark, table).stages.completed_stages("batch=")) == 2
+    assert sorted(tuple(r) for r in fs.read_degrees(spark, table, "in").collect()) == [(8, 10), (9, 5)]
+    with open(os.path.join(ckpt, "offsets", "0")) as progress:
+        assert "RocksDBStateStoreProvider" in progress.read()
