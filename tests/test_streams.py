@@ -121,3 +121,17 @@ def test_a_batch_takes_all_files_that_landed_and_keeps_its_pairs_off_the_heap(sp
     assert sorted(tuple(r) for r in fs.read_degrees(spark, table, "in").collect()) == [(8, 10), (9, 5)]
     with open(os.path.join(ckpt, "offsets", "0")) as progress:
         assert "RocksDBStateStoreProvider" in progress.read()
+
+
+def test_an_hour_counts_rows_of_all_runs_before_it_closes(spark, scratch):
+    landing, table, ckpt = (os.path.join(scratch, x) for x in ("landing", "table", "ckpt"))
+    for rows in (
+        [(1, 9, at(5), at(6)), (2, 9, at(65), at(66))],
+        [(1, 9, at(5), at(6)), (3, 9, at(6), at(170))],
+        [(4, 9, at(200), at(200))],  # closes the first hour
+        [(5, 9, at(7), at(8)), (6, 9, at(300), at(300))],  # landed out of order: the first hour is written again
+    ):
+        land(spark, landing, rows)
+        fs.stream_hourly_follows(spark, landing, table, ckpt)
+    got = sorted(tuple(r) for r in fs.read_hourly_follows(spark, table).collect())
+    assert got == [(T0, 3, 3), (at(60), 1, 1)]
