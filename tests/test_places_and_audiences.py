@@ -41,6 +41,18 @@ def test_core_numbers_equal_peeling(graph, edges):
     assert rows(places.core_numbers(graph)) == sorted((v, len(near[v]), core[v]) for v in near)
 
 
+def test_core_numbers_ask_only_neighbors_of_fallen_numbers(spark, graph, monkeypatch):
+    asked = []
+    largest_h = places._largest_h
+    monkeypatch.setattr(places, "_largest_h", lambda k, n, few: asked.append(few and [r.id for r in few.collect()]) or largest_h(k, n, few))
+    chain = spark.createDataFrame([(k, k + 1) for k in range(9)], EDGES)
+    assert rows(places.core_numbers(chain)) == [(k, 1 if k in (0, 9) else 2, 1) for k in range(10)]
+    assert asked[0] is None and [sorted(few) for few in asked[1:4]] == [[2, 7], [3, 6], [4, 5]]
+    found = rows(places.core_numbers(graph))
+    monkeypatch.setattr(places, "FEW", 0)
+    assert rows(places.core_numbers(graph)) == found
+
+
 def test_roles_are_the_coarsest_grouping_with_equal_links(graph, edges):
     ids, distinct = {v for e in edges for v in e}, set(edges)
     role, before = dict.fromkeys(ids, 0), 0
