@@ -7,6 +7,7 @@ import random
 import pytest
 
 from linkgraph.operators import distances, modularity
+from linkgraph.operators.partitioning import KeyedEdges
 
 EDGES = "src bigint, dst bigint"
 
@@ -84,6 +85,23 @@ def test_communities_find_dense_groups(spark):
         assert set(steps_from(inside + [(b, a) for a, b in inside], name)) == members
 
 
+def test_communities_lay_all_links_out_once(spark, monkeypatch):
+    layouts = []
+
+    class Counted(KeyedEdges):
+        def __init__(self, edges, key, *args, **kwargs):
+            super().__init__(edges, key, *args, **kwargs)
+            layouts.append((key, self.edges.count()))
+
+    monkeypatch.setattr(modularity, "KeyedEdges", Counted)
+    groups = [range(start, start + 6) for start in (10, 20, 30, 40)]
+    edges = [(a, b) for g in groups for a in g for b in g if a < b]
+    edges += [(v, 99) for g in groups for v in g]  # a hub with over an eighth of all links
+    found = {r.id: r.community for r in modularity.communities(spark.createDataFrame(edges, EDGES)).collect()}
+    assert [len({found[v] for v in g}) for g in groups] == [1] * 4 and len(set(found.values())) == 4
+    assert layouts.count(("src", 2 * len(edges))) == 1
+
+
 def test_graphs_without_links(spark):
     none = spark.createDataFrame([], EDGES)
     assert modularity.communities(none).count() == 0
